@@ -228,3 +228,15 @@ def multi_swipe_chains(
         F.col("_last_t").alias("last_time"),
         (F.col("_last_sec") - F.col("_chain.s_sec")).cast("bigint").alias("span_seconds"),
     )
+
+
+def sorted_transactions(raw: DataFrame, key: tuple[str, str, str] = REPEAT_KEY) -> DataFrame:
+    """``position, txnId`` of every record in key, event-time and txnId order (nulls last).
+
+    A malformed event time sorts as null; blank merchant names sort as null.
+    """
+    from cardsieve.operators.ordering import with_positions
+
+    g = with_repeat_key(with_event_time(raw), key).select(*KEY_COLS, T, TXN_ID)
+    order = [F.col(c).asc_nulls_last() for c in (*KEY_COLS, T, TXN_ID)]
+    return with_positions(g, order).select("position", TXN_ID)
