@@ -75,3 +75,32 @@ def preview_by(df: DataFrame, col: str, k: int = 5, name: str = "position") -> D
     for i, v in enumerate(values, start=1):
         rank = F.when(F.col(col) == F.lit(v), F.lit(i)).otherwise(rank)
     return df.where(F.col(col).isin(values)).select(rank.alias(name), *df.columns)
+
+
+def running_totals(df: DataFrame, order: Column, columns: Sequence[str], prefix: str = "before_") -> DataFrame:
+    """Add, for each column, the sum over all rows strictly before each row in ``order``.
+
+    Rows are range-partitioned by ``order``; inside a partition a window keyed
+    by the partition id gives the local running sum, and the totals of earlier
+    partitions (one number per partition and column) are added as an offset.
+    """
+    ordered = df.orderBy(order).withColumn("_pid", F.spark_partition_id())
+    ordered = cut_lineage(ordered)
+    sums = ordered.groupBy("_pid").agg(*[F.sum(c).alias(c) for c in columns]).collect()
+    running = {c: 0 for c in columns}
+    rows = []
+    for r in sorted(sums, key=lambda r: r["_pid"]):
+        rows.append((r["_pid"], *[running[c] for c in columns]))
+        for c in columns:
+            running[c] += r[c] or 0
+    schema = T.StructType(
+        [T.StructField("_pid", T.IntegerType())] + [T.StructField(f"_off_{c}", T.LongType()) for c in columns]
+    )
+    offsets = df.sparkSession.createDataFrame(rows, schema)
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    out = ordered.join(F.broadcast(offsets), "_pid")
+    for c in columns:
+        out = out.withColumn(f"{prefix}{c}", (F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(w), F.lit(0))).cast("bigint"))
+    return out.drop("_pid", *[f"_off_{c}" for c in columns])

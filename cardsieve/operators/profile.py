@@ -5,8 +5,8 @@ Exact distinct counts use one unpivot of the profiled columns to
 shuffle of distinct pairs, with map-side de-duplication first. (Several
 ``count_distinct`` calls in one ``agg`` would expand every row once per column
 in the same way, but as separate aggregation branches.) Approximate counts use
-HyperLogLog++ sketches, merged map-side, so they cost one pass and no shuffle
-of values.
+HyperLogLog sketches (Apache DataSketches, ``hll_sketch_agg``), merged
+map-side, so they cost one pass and no shuffle of values.
 """
 
 from __future__ import annotations
@@ -84,10 +84,24 @@ def column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_column_cardinality(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: HyperLogLog++ estimate of distinct non-null values (blank text as null)."""
+def sketch_input(f: T.StructField):
+    """A column in a type the HLL sketch accepts: integers as they are, other values as canonical text."""
+    if isinstance(f.dataType, (T.LongType, T.IntegerType, T.StringType)):
+        return F.col(f.name)
+    if isinstance(f.dataType, (T.ShortType, T.ByteType)):
+        return F.col(f.name).cast("int")
+    return _canonical_text(f)
+
+
+def approx_distinct(c, lg_k: int = 14):
+    """HLL estimate of distinct non-null values (relative standard error about 0.8% at lg_k 14)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("double")
+
+
+def approx_column_cardinality(raw: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per column: HyperLogLog estimate of distinct non-null values (blank text as null)."""
     df = blanks_to_null(raw)
-    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).cast("double").alias(c) for c in df.columns])
+    est = df.agg(*[approx_distinct(sketch_input(f), lg_k).alias(f.name) for f in df.schema.fields])
     return est.unpivot([], df.columns, "column_name", "approx_distinct")
 
 
