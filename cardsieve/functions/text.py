@@ -23,10 +23,15 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(~is_blank(c), c)
 
 
-def na_to_null(c: Column | str, tokens: Sequence[str]) -> Column:
-    """Blank text and the given missing-value tokens (compared exactly) become null."""
+def na_to_null(c: Column | str, tokens: Sequence[str], *, blank: bool = True) -> Column:
+    """The given missing-value tokens (compared exactly) and empty text become null.
+
+    With ``blank`` (the default) all-space text is null too; without it, only
+    the empty string is.
+    """
     c = _col(c)
-    return F.when(~(is_blank(c) | c.isin(list(tokens))), c)
+    empty = is_blank(c) if blank else (c == F.lit(""))
+    return F.when(~(empty | c.isin(list(tokens))), c)
 
 
 def digits_to_int(c: Column | str) -> Column:

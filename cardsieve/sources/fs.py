@@ -58,3 +58,9 @@ def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created itself (never a caller's path)."""
     fs, p = _fs_and_path(spark, path)
     fs.delete(p, True)
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The fully qualified URI of ``path`` (``file:/...``, ``hdfs://...``), as Spark reports file paths."""
+    fs, p = _fs_and_path(spark, path)
+    return str(fs.makeQualified(p).toString()).rstrip("/")
