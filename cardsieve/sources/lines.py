@@ -34,8 +34,13 @@ def numbered_lines(spark: SparkSession, root: str, *, glob: str | None = None) -
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
     )
+    return number_lines(spark, raw, root)
+
+
+def number_lines(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """Line numbers for ``line, _path, _block`` rows in file-scan order (see module docstring)."""
+    raw = raw.withColumn("_seq", F.monotonically_increasing_id())
     w = Window.partitionBy("_path", "_block").orderBy("_seq")
     numbered = raw.withColumn("_in_block", F.row_number().over(w))
     blocks = numbered.groupBy("_path", "_block").agg(F.max("_in_block").alias("_n"))
