@@ -60,3 +60,11 @@ def csv_round_trip(raw: DataFrame, folder: str) -> DataFrame:
     """Write ``raw`` as a CSV cache in ``folder`` and read it back typed."""
     csv_cache.write_csv(raw.select(*RAW_COLUMNS), folder)
     return csv_cache.read_csv_cache(raw.sparkSession, folder)
+
+
+def csv_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw ``card_txns`` table of ``data_dir`` as a CSV cache and read it back typed."""
+    from cardsieve.plans.tables import card_txns
+    from cardsieve.session import new_run_dir
+
+    return csv_round_trip(card_txns(spark, data_dir), f"{new_run_dir(spark, 'csv-round-trip')}/cache")
