@@ -23,7 +23,7 @@ def epoch_ntz() -> Column:
 
 
 def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
+    return F.regexp_extract(c, pattern, idx).try_cast("int")
 
 
 def parse_event_time(c: Column | str) -> Column:
