@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.text import _col, is_blank
 
-EVENT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
 EXPIRY_PATTERN = r"^(\d{1,2})/(\d{4})$"
 
@@ -26,15 +26,23 @@ def _part(c: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(c, pattern, idx).try_cast("int")
 
 
+def _fixed(c: Column, start: int, length: int) -> Column:
+    return F.substring(c, start, length).try_cast("int")
+
+
 def parse_event_time(c: Column | str) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss`` text to TIMESTAMP_NTZ; anything else, null included, gives null."""
+    """``yyyy-MM-ddTHH:mm:ss`` text to TIMESTAMP_NTZ; anything else, null included, gives null.
+
+    One regular-expression match validates the shape; the fields are then
+    read at fixed positions.
+    """
     c = _col(c)
-    p = EVENT_TIME_PATTERN
+    sec = _fixed(c, 18, 2)
     made = F.try_make_timestamp_ntz(
-        _part(c, p, 1), _part(c, p, 2), _part(c, p, 3), _part(c, p, 4), _part(c, p, 5), _part(c, p, 6)
+        _fixed(c, 1, 4), _fixed(c, 6, 2), _fixed(c, 9, 2), _fixed(c, 12, 2), _fixed(c, 15, 2), sec
     )
     # Seconds must be below 60; make_timestamp accepts 60 and rolls over.
-    return F.when(c.rlike(p) & (_part(c, p, 6) < 60), made)
+    return F.when(c.rlike(EVENT_TIME_PATTERN) & (sec < 60), made)
 
 
 def event_time_malformed(raw: Column | str, parsed: Column) -> Column:
