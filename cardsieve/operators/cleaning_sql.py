@@ -139,3 +139,8 @@ select accountNumber, mkey as merchantName, transactionAmount, first_txn_id, fir
        cast(epoch(last_time) - epoch(first_time) as bigint) as span_seconds
 from chains where n_rows > 1
 """
+
+MULTI_SWIPE_ALERTS_SQL = GAPS_CTE + r"""
+select txnId, accountNumber, merchantName, transactionAmount, t as transactionDateTime, gap as multiSwipeDiffSeconds
+from fated where fate = 'multi_swipe'
+"""
