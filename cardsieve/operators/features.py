@@ -103,10 +103,17 @@ def indicator_names(column: str, levels: list[str | None], taken: set[str]) -> l
     return names
 
 
+def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` without ``columns``; a name that is not a column raises (Spark's ``drop`` would ignore it)."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"columns not found: {missing}")
+    return df.drop(*columns)
+
+
 def prepared(cleaned: DataFrame) -> DataFrame:
     """Typed cleaned records without the leakage columns, before empty columns are dropped."""
-    typed = type_cleaned(cleaned)
-    return typed.drop(*[c for c in LEAKAGE_COLUMNS if c in typed.columns])
+    return drop_columns(type_cleaned(cleaned), LEAKAGE_COLUMNS)
 
 
 def _text_columns(df: DataFrame) -> list[str]:
@@ -178,8 +185,7 @@ def cyclical_columns(state_maxima: dict[str, int | None]) -> list[Column]:
 
 def apply_features(cleaned: DataFrame, state: FeatureState) -> DataFrame:
     """The wide feature table: one row per cleaned record, in one projection."""
-    df = prepared(cleaned)
-    df = df.drop(*[c for c in state.dropped_empty if c in df.columns])
+    df = drop_columns(prepared(cleaned), state.dropped_empty)
     df = df.withColumn(CVV_MATCH, cvv_match(df))
     df = df.select("*", *calendar_columns(F.col(EVENT_TIME)))
     df = df.select("*", *cyclical_columns(state.maxima)[:3])

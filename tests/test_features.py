@@ -129,3 +129,11 @@ def test_column_profile_counts(spark, sf_small):
     approx = {r["column_name"]: r["approx_distinct"] for r in profile.approx_column_cardinality(raw).collect()}
     for c, r in prof.items():
         assert abs(approx[c] - r["n_distinct"]) <= 0.05 * r["n_distinct"]
+
+
+def test_leakage_drop_requires_the_columns(spark):
+    import pytest as _pytest
+
+    df = records(spark, [{"txnId": 1, "transactionDateTime": ts(0)}]).drop("customerId")
+    with _pytest.raises(ValueError):
+        feat.prepared(df)
