@@ -2,7 +2,8 @@
 
 Steps, each committed atomically as a stage table below ``out_dir``:
 
-1. ``quarantine``: lines that are not valid records;
+1. ``checked_lines`` and ``quarantine``: every line parsed once, and the
+   lines that are not valid records;
 2. ``csv_cache``: accepted records as CSV, written only when no cache exists;
 3. ``raw``: the raw table, always read from the cache.
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.schema import RAW_COLUMNS
 from cardsieve.sources import csv_cache
-from cardsieve.sources.json_lines import scan_json_lines
+from cardsieve.sources.json_lines import scan_json_lines, split_checked
 from cardsieve.sources.stage import current_version_path, has_stage_table, read_stage_table, write_stage_table
 
 
@@ -40,10 +41,14 @@ def ingest_feed(spark: SparkSession, feed_root: str, out_dir: str) -> DataFrame:
     """Run (or resume) the load of the feed below ``feed_root``; returns the raw table."""
     out = outputs_of(out_dir)
     if not has_stage_table(spark, out.cache):
-        scan = scan_json_lines(spark, feed_root)
+        checked_path = f"{out_dir}/checked_lines"
+        if not has_stage_table(spark, checked_path):
+            # The lines are parsed once; records and quarantine are both read from this table.
+            write_stage_table(scan_json_lines(spark, feed_root).checked, checked_path)
+        records, quarantine = split_checked(read_stage_table(spark, checked_path), ["file_name", "line_no"])
         if not has_stage_table(spark, out.quarantine):
-            write_stage_table(scan.quarantine, out.quarantine)
-        write_stage_table(scan.records.select(*RAW_COLUMNS), out.cache, writer_fn=csv_cache.write_csv)
+            write_stage_table(quarantine, out.quarantine)
+        write_stage_table(records.select(*RAW_COLUMNS), out.cache, writer_fn=csv_cache.write_csv)
     if not has_stage_table(spark, out.raw):
         cached = csv_cache.read_csv_cache(spark, current_version_path(spark, out.cache))
         write_stage_table(cached, out.raw)

@@ -36,6 +36,7 @@ _NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 class ScanResult:
     records: DataFrame
     quarantine: DataFrame
+    checked: DataFrame | None = None  # every non-blank line with ``_ok``, ``line`` and the parsed fields
 
 
 def _field(name: str, dtype: T.DataType) -> tuple[Column, Column]:
@@ -80,9 +81,14 @@ def parse_records(lines: DataFrame, keep: list[str]) -> ScanResult:
         values.append(v)
         fits = fits & ok
     checked = parsed.select(*keep, "line", F.coalesce(is_object & fits, F.lit(False)).alias("_ok"), *values)
+    return ScanResult(*split_checked(checked, keep), checked)
+
+
+def split_checked(checked: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Accepted records and quarantined lines of a checked-lines table."""
     records = checked.where(F.col("_ok")).select(*keep, *[n for n, _ in RAW_FIELDS])
     quarantine = checked.where(~F.col("_ok")).select(*keep, F.col("line").alias("text"))
-    return ScanResult(records, quarantine)
+    return records, quarantine
 
 
 def scan_json_lines(spark: SparkSession, root: str) -> ScanResult:
