@@ -137,3 +137,23 @@ def test_leakage_drop_requires_the_columns(spark):
     df = records(spark, [{"txnId": 1, "transactionDateTime": ts(0)}]).drop("customerId")
     with _pytest.raises(ValueError):
         feat.prepared(df)
+
+
+SQL_CASES = [
+    (jobs.parsed_card_dates, "CARD_DATES_SQL"),
+    (jobs.cvv_match_flags, "CVV_MATCH_SQL"),
+    (jobs.calendar_parts, "CALENDAR_PARTS_SQL"),
+    (jobs.cycle_maxima, "CYCLE_MAXIMA_SQL"),
+    (jobs.cyclical_time_features, "CYCLICAL_TIME_FEATURES_SQL"),
+    (jobs.table_shape, "TABLE_SHAPE_SQL"),
+    (jobs.amount_histogram, "AMOUNT_HISTOGRAM_SQL"),
+    (jobs.multi_swipe_gap_histogram, "GAP_HISTOGRAM_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,sql_name", SQL_CASES, ids=[n for _, n in SQL_CASES])
+def test_matches_reference_sql(spark, odd_dir, job, sql_name):
+    from cardsieve.operators import features_sql
+    from tests.compare import assert_same
+
+    assert_same(job(spark, odd_dir), getattr(features_sql, sql_name), odd_dir, ["card_txns"])
