@@ -81,3 +81,70 @@ AMOUNT_HISTOGRAM_SQL = histogram_sql(
 GAP_HISTOGRAM_SQL = histogram_sql(
     GAPS_CTE + ", v as (select cast(gap as double) as x from gaps where gap > 0 and gap < 1800)", 300
 )
+
+
+def _profile_sql() -> str:
+    from cardsieve.schema import RAW_FIELDS
+
+    parts = []
+    for name, dtype in RAW_FIELDS:
+        t = dtype.simpleString()
+        kind = "numeric" if t in ("bigint", "double", "int") else ("string" if t == "string" else "other")
+        x = f"case when trim({name}) = '' then null else {name} end" if t == "string" else name
+        parts.append(
+            f"select '{name}' as column_name, '{t}' as data_type, '{kind}' as kind, "
+            f"count({x}) as non_null, count(distinct {x}) as n_distinct from card_txns"
+        )
+    return "\nunion all\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = _profile_sql()
+
+_NA = "('NA', 'N/A', 'NULL', 'null', 'None', 'nan')"
+# Text columns that stay text after typing (the others become integers or dates).
+_TEXT_AFTER_TYPING = [
+    "merchantName", "acqCountry", "merchantCountryCode", "merchantCategoryCode", "transactionType",
+    "echoBuffer", "merchantCity", "merchantState", "merchantZip", "posOnPremises", "recurringAuthInd",
+]
+
+
+def _norm(c: str) -> str:
+    return f"case when trim({c}) = '' or {c} in {_NA} then null else {c} end"
+
+
+def _empty_sql() -> str:
+    from cardsieve.schema import LEAKAGE_COLUMNS, RAW_FIELDS
+
+    parts = []
+    for name, dtype in RAW_FIELDS:
+        if name == "txnId" or name in LEAKAGE_COLUMNS:
+            continue
+        x = _norm(name) if dtype.simpleString() == "string" else name
+        parts.append(f"select '{name}' as column_name, count({x}) as n from cleaned")
+    return _CLEANED + ", counts as (\n" + "\nunion all\n".join(parts) + "\n)\nselect column_name from counts where n = 0"
+
+
+EMPTY_COLUMNS_SQL = _empty_sql()
+
+_TEXT_COUNTS = _CLEANED + ", text_counts as (\n" + "\nunion all\n".join(
+    f"select '{c}' as column_name, count({_norm(c)}) as nn, count(distinct {_norm(c)}) as nd, "
+    f"count(*) as n from cleaned"
+    for c in _TEXT_AFTER_TYPING
+) + "\n)\n"
+
+CATEGORICAL_COLUMNS_SQL = _TEXT_COUNTS + r"""
+select column_name, nd as n_distinct, case when nd <= 5 then 'one_hot' else 'high' end as category
+from text_counts where nn > 0
+"""
+
+ONE_HOT_LEVELS_SQL = _TEXT_COUNTS + ", levels as (\n" + "\nunion all\n".join(
+    f"select distinct '{c}' as source_column, {_norm(c)} as level from cleaned" for c in _TEXT_AFTER_TYPING
+) + r"""
+)
+select l.source_column, l.level,
+  cast(row_number() over (partition by l.source_column order by l.level asc nulls last) as int) as position,
+  case when l.level is null then l.source_column || '_null'
+       else l.source_column || '_' || regexp_replace(l.level, '[^A-Za-z0-9_]', '_', 'g') end as indicator
+from levels l join text_counts t on l.source_column = t.column_name
+where t.nn > 0 and t.nd <= 5
+"""

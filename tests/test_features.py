@@ -148,6 +148,10 @@ SQL_CASES = [
     (jobs.table_shape, "TABLE_SHAPE_SQL"),
     (jobs.amount_histogram, "AMOUNT_HISTOGRAM_SQL"),
     (jobs.multi_swipe_gap_histogram, "GAP_HISTOGRAM_SQL"),
+    (jobs.column_profile, "COLUMN_PROFILE_SQL"),
+    (jobs.empty_columns, "EMPTY_COLUMNS_SQL"),
+    (jobs.categorical_columns, "CATEGORICAL_COLUMNS_SQL"),
+    (jobs.one_hot_levels, "ONE_HOT_LEVELS_SQL"),
 ]
 
 
