@@ -148,3 +148,14 @@ select l.source_column, l.level,
 from levels l join text_counts t on l.source_column = t.column_name
 where t.nn > 0 and t.nd <= 5
 """
+
+ONE_HOT_INDICATORS_SQL = ONE_HOT_LEVELS_SQL.replace(
+    "select l.source_column, l.level,", ", fitted as (select l.source_column, l.level,", 1
+) + ")\n, vals as (\n" + "\nunion all\n".join(
+    f"select txnId, '{c}' as source_column, {_norm(c)} as v from cleaned" for c in _TEXT_AFTER_TYPING
+) + r"""
+)
+select vals.txnId, fitted.indicator,
+  cast(case when fitted.level is null then vals.v is null else coalesce(vals.v = fitted.level, false) end as int) as value
+from vals join fitted on vals.source_column = fitted.source_column
+"""

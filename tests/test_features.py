@@ -152,6 +152,7 @@ SQL_CASES = [
     (jobs.empty_columns, "EMPTY_COLUMNS_SQL"),
     (jobs.categorical_columns, "CATEGORICAL_COLUMNS_SQL"),
     (jobs.one_hot_levels, "ONE_HOT_LEVELS_SQL"),
+    (jobs.one_hot_indicators, "ONE_HOT_INDICATORS_SQL"),
 ]
 
 
