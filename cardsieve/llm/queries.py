@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.bpe import BytePairCodec, read_ranks
 from cardsieve.llm.language import CrossParser, labelled_sample, language_of
+from cardsieve.llm.lines import repeated_lines
 from cardsieve.llm.mixing import SourceMix, cycled_weights
 from cardsieve.llm.simhash import near_duplicates
 from cardsieve.plans.tables import read_table
@@ -24,6 +25,19 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.taken().select(F.col("id").alias("doc_id"), "source", "size", "source_size", "target", "taken")
 
 
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, n_lines, n_removed, removed``: per document, the lines that match an earlier line of any document."""
+    docs = documents(spark, data_dir)
+    found = docs.select("doc_id").join(repeated_lines(docs), "doc_id", "left")
+    removed = F.coalesce("removed", F.array().cast("array<int>"))
+    return found.select(
+        "doc_id",
+        F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+        F.size(removed).cast("long").alias("n_removed"),
+        removed.alias("removed"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, fingerprint, component_id``: groups of documents whose SimHash differs in at most 4 of 64 bits."""
     found = near_duplicates(documents(spark, data_dir), shingle_words=4, distance=4)

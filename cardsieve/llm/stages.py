@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.llm.language import UNDETERMINED, CrossParser, labelled_sample, language_of
+from cardsieve.llm.lines import repeated_lines, without_lines
 from cardsieve.llm.mixing import SourceMix, cycled_weights
 from cardsieve.llm.queries import byte_pair_codec, token_digests
 from cardsieve.llm.simhash import near_duplicates
@@ -19,6 +20,19 @@ def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return kept.select(F.col("row").withField("lang", F.col("found")).alias("row")).select("row.*")
 
 
+def _counted(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` as the length of the text that is left."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Every document, without the lines that match an earlier line of any document."""
+    removed = repeated_lines(docs).where(F.size("removed") > 0).select(F.col("doc_id").alias("of"), "removed")
+    rows = docs.select(F.struct("*").alias("row")).join(removed, F.col("row.doc_id") == F.col("of"), "left")
+    text = without_lines(F.col("row.text"), F.col("removed"))
+    return _counted(rows.select(F.col("row").withField("text", text).alias("row")).select("row.*"))
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
     first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
@@ -27,8 +41,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' sources at weights 5, 2 and 1 in turn; a document used more than once has as many rows."""
-    mixed = SourceMix(docs, cycled_weights(5, 2, 1)).documents()
-    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return _counted(SourceMix(docs, cycled_weights(5, 2, 1)).documents())
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
