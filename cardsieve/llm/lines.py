@@ -10,6 +10,7 @@ places of the shared shingle or 64-bit summaries rule out a match.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardsieve.llm.words import WordHasher, mix, shingles, text_slices
 from cardsieve.session import stored
@@ -26,7 +28,7 @@ RARITY_BUCKETS = 1 << 16
 #: Bits of the filter for lines whose sets are needed; the ones it lets through for nothing are joined away.
 FILTER_BITS = 1 << 23
 #: A line is first compared with so many of the earliest lines that share its shingle.
-HEADS = 32
+HEADS = 8
 
 
 @dataclass(frozen=True)
@@ -152,45 +154,39 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]
 
 
 def _shared(postings: DataFrame) -> DataFrame:
-    """The rows whose token another line has too."""
+    """The rows whose token another line has too; ``crowded`` where it has more lines than the first comparison covers."""
 
     def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for g in _groups(batches):
-            same = g["token"][1:] == g["token"][:-1]
-            keep = np.append(same, False) | np.append(False, same)
-            yield pa.RecordBatch.from_arrays([pa.array(v[keep]) for v in g.values()], list(g))
+            token = g["token"]
+            lines = np.searchsorted(token, token, side="right") - np.searchsorted(token, token)
+            keep = lines > 1
+            columns = [v[keep] for v in g.values()] + [lines[keep] > HEADS + 1]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), [*g, "crowded"])
 
-    return postings.repartition("token").sortWithinPartitions("token").mapInArrow(several, postings.schema)
+    dealt = postings.repartition("token").sortWithinPartitions("token")
+    return dealt.mapInArrow(several, T.StructType([*postings.schema, T.StructField("crowded", T.BooleanType())]))
 
 
-def _pairs(shared: DataFrame, match: LineMatch, heads: int | None) -> DataFrame:
-    """Pairs of a line and an earlier one that may match, by the rows of ``shared`` that are still ``open``.
+def _pairs(shared: DataFrame, match: LineMatch, heads: range) -> DataFrame:
+    """Pairs of an ``open`` line and an earlier one that may match.
 
-    With ``heads``, each line gets the most alike of so many first lines of its group; else all that may match.
+    ``heads`` are the places in a token's group, from the earliest line, of the earlier ones to look at.
     """
 
     def candidates(g: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = np.searchsorted(g["token"], g["token"])
         later = np.flatnonzero(g["open"])
-        furthest = int((np.arange(len(first)) - first).max(initial=0))
-        size, place, summary = g["size"], g["place"], g["summary"].view(np.uint64)
-        best, score = np.full(len(first), -1), np.full(len(first), np.inf)
-        for k in range(min(furthest, heads or furthest)):
+        size, place, summary = g["extent"] >> 32, g["extent"] & 0xFFFFFFFF, g["summary"].view(np.uint64)
+        for k in range(heads.start, min(heads.stop, int((np.arange(len(first)) - first).max(initial=0)))):
             a = later[first[later] + k < later]
             b = first[a] + k
-            both, need = size[a] + size[b], match.overlap(size[a] + size[b])
+            both = size[a] + size[b]
+            need = match.overlap(both)
             most = np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
             differ = np.bitwise_count(summary[a] ^ summary[b])
             ok = (np.minimum(size[a], size[b]) >= need) & (most >= need) & (both - differ >= 2 * need)
-            a, b, apart = a[ok], b[ok], differ[ok] / both[ok]
-            if heads is None:
-                yield a, b
-            else:
-                closer = apart < score[a]
-                best[a[closer]], score[a[closer]] = b[closer], apart[closer]
-        if heads is not None:
-            a = np.flatnonzero(best >= 0)
-            yield a, best[a]
+            yield a[ok], b[ok]
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for g in _groups(batches):
@@ -234,29 +230,31 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, match: LineMatch, rarity: np.nd
     return found.join(wanted, ["doc_id", "line_no"], "left_semi").dropDuplicates(["doc_id", "line_no"])
 
 
-def _matched(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _matched(docs: DataFrame, pairs: DataFrame, match: LineMatch, rarity: np.ndarray) -> DataFrame:
     """The later lines of the pairs whose sets are similar enough."""
+    pairs = stored(pairs, "line-pairs")
+    earlier = pairs.select(F.col("doc_b").alias("doc_id"), F.col("line_b").alias("line_no"))
+    wanted = stored(pairs.select("doc_id", "line_no").unionByName(earlier).distinct(), "lines-in-pairs")
+    sets = stored(_sets_of(docs, wanted, match, rarity), "line-sets")
     a, b = sets.withColumnRenamed("tokens", "a"), sets.toDF("doc_b", "line_b", "b")
     both = pairs.join(a, ["doc_id", "line_no"]).join(b, ["doc_b", "line_b"])
     shared = F.size(F.array_intersect("a", "b"))
-    alike = shared >= similarity * (F.size("a") + F.size("b") - shared) - 1e-9
-    return both.where(alike).select("doc_id", "line_no").distinct()
+    alike = shared >= match.similarity * (F.size("a") + F.size("b") - shared) - 1e-9
+    return stored(both.where(alike).select("doc_id", "line_no").distinct(), "near-lines")
 
 
 def repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
-    """``doc_id, n_lines, removed`` for every ``doc_id`` of ``doc_id, text`` that has words.
+    """``doc_id, removed`` for every ``doc_id`` of ``doc_id, text`` that has lines to remove.
 
     ``removed`` holds the numbers, from 0, of the lines that match an earlier
-    one; ``n_lines`` counts the lines with words. Blank lines are never removed,
-    a line of fewer words than a shingle only matches its equals, and case
-    matters. Documents are told apart by their id; rows that repeat an id count
-    as one document, and rows without an id or text are left out. An empty
-    table gives an empty result.
+    one. Blank lines are never removed, a line of fewer words than a shingle
+    only matches its equals, and case matters. Documents are told apart by
+    their id; rows that repeat an id count as one document, and rows without an
+    id or text are left alone. An empty table gives an empty result.
     """
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     rarity = shingle_rarity(docs, match.shingle_words)
     lines = stored(_line_table(docs, match, rarity), "lines")
-    place = F.struct("doc_id", "line_no")
 
     # Equal sets are one line for the join, at the place of the first.
     first = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no", "size", "summary", "rare")).alias("f")).select("f.*")
@@ -264,20 +262,19 @@ def repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame
     postings = first.where(F.col("size") >= smallest - 1e-9).select(
         "doc_id", "line_no", "size", "summary", F.posexplode("rare").alias("place", "token")
     )
-    shared = stored(_shared(postings.withColumn("place", F.col("place").cast("long"))), "shared-shingles")
-    sets = stored(_sets_of(docs, shared.select("doc_id", "line_no").distinct(), match, rarity), "line-sets")
-    near = stored(_matched(_pairs(shared.withColumn("open", F.lit(True)), match, HEADS), sets, match.similarity), "near-lines")
+    extent = F.shiftleft("size", 32) + F.col("place")
+    postings = postings.select("token", "doc_id", "line_no", extent.alias("extent"), "summary")
+    shared = stored(_shared(postings), "shared-shingles")
+    place = ["doc_id", "line_no"]
+    near = _matched(docs, _pairs(shared.withColumn("open", F.lit(True)), match, range(HEADS)), match, rarity)
     known = near.withColumn("known", F.lit(True))
-    rest = shared.join(known, ["doc_id", "line_no"], "left").withColumn("open", F.col("known").isNull()).drop("known")
-    more = _matched(_pairs(rest, match, None), sets, match.similarity)
-
-    kept = lines.groupBy("key").agg(F.min(place).alias("f")).select("f.*")
-    kept = kept.join(near.unionByName(more), ["doc_id", "line_no"], "left_anti").withColumn("kept", F.lit(True))
-    all_lines = lines.select("doc_id", "line_no").distinct().join(kept, ["doc_id", "line_no"], "left")
-    gone = F.when(F.col("kept").isNull(), F.col("line_no").cast("int"))
-    return all_lines.groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sort_array(F.collect_list(gone)).alias("removed")
-    )
+    rest = shared.where("crowded").join(known, place, "left").withColumn("open", F.col("known").isNull()).drop("known")
+    more = _matched(docs, _pairs(rest, match, range(HEADS, sys.maxsize)), match, rarity)
+
+    several = lines.groupBy("key").agg(F.min(F.struct(*place)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = lines.join(several, "key").where(F.struct(*place) != F.col("first")).select(*place)
+    gone = again.unionByName(near).unionByName(more)
+    return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("line_no").cast("int"))).alias("removed"))
 
 
 def without_lines(text: Column, removed: Column) -> Column:

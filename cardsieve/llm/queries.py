@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.llm.bpe import BytePairCodec, read_ranks
+from cardsieve.llm.exact_search import exact_top
 from cardsieve.llm.language import CrossParser, labelled_sample, language_of
 from cardsieve.llm.lines import repeated_lines
 from cardsieve.llm.mixing import SourceMix, cycled_weights
+from cardsieve.llm.pii import KINDS, personal_data, spans_text
+from cardsieve.llm.posting_lists import approximate_top
 from cardsieve.llm.simhash import near_duplicates
+from cardsieve.llm.urls import UrlRule, judge_urls
+from cardsieve.llm.vectors import usable_vectors
 from cardsieve.plans.tables import read_table
 
 
@@ -26,13 +31,12 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id, n_lines, n_removed, removed``: per document, the lines that match an earlier line of any document."""
+    """``doc_id, n_removed, removed``: per document, the lines that match an earlier line of any document."""
     docs = documents(spark, data_dir)
     found = docs.select("doc_id").join(repeated_lines(docs), "doc_id", "left")
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     return found.select(
         "doc_id",
-        F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
         F.size(removed).cast("long").alias("n_removed"),
         removed.alias("removed"),
     )
@@ -82,3 +86,45 @@ def token_digests(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document under byte-level BPE."""
     return token_digests(documents(spark, data_dir), byte_pair_codec())
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the 20 largest inner products of every 20th embedding, in steps of 1/64."""
+    vectors = usable_vectors(read_table(spark, data_dir, "embeddings"), lambda x: F.floor(x * 64).cast("double"))
+    found = exact_top(vectors, vectors.where("vec_id % 20 = 0"))
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the 20 nearest embeddings found for every 20th one."""
+    vectors = usable_vectors(read_table(spark, data_dir, "embeddings"))
+    return approximate_top(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+URL_RULES = [
+    UrlRule("com", "/", "allow"),
+    UrlRule("example.com", "/en/", "block"),
+    UrlRule("www.example.com", "/en/", "allow"),
+    UrlRule("net", "/es/", "block"),
+    UrlRule("net", "/fr/", "block"),
+]
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``page_id, host, path, rule, verdict``: every page by URL_RULES, or by its host's links."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def documents_with_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts of e-mail, IP, card and phone numbers, a digest of their places, and all places found."""
+    found = personal_data(documents(spark, data_dir))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, KINDS[:4]),
+        F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"),
+        spans_text(F.col("spans")).alias("spans"),
+    )

@@ -27,7 +27,7 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document, without the lines that match an earlier line of any document."""
-    removed = repeated_lines(docs).where(F.size("removed") > 0).select(F.col("doc_id").alias("of"), "removed")
+    removed = repeated_lines(docs).select(F.col("doc_id").alias("of"), "removed")
     rows = docs.select(F.struct("*").alias("row")).join(removed, F.col("row.doc_id") == F.col("of"), "left")
     text = without_lines(F.col("row.text"), F.col("removed"))
     return _counted(rows.select(F.col("row").withField("text", text).alias("row")).select("row.*"))

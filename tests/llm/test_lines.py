@@ -18,9 +18,8 @@ def slow(rows):
             if not words:
                 continue
             mine = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
-            count, gone = out.get(doc, (0, []))
-            match = any(5 * len(mine & s) >= 4 * len(mine | s) for s in seen)
-            out[doc] = (count + 1, gone + [n] * match)
+            if any(5 * len(mine & s) >= 4 * len(mine | s) for s in seen):
+                out.setdefault(doc, []).append(n)
             seen.append(mine)
     return out
 
@@ -32,7 +31,7 @@ def edited(rng, words, edits):
     return words
 
 
-@pytest.mark.parametrize("heads", [1, 32])
+@pytest.mark.parametrize("heads", [1, 8])
 def test_equals_comparing_all_lines(spark, heads, monkeypatch):
     monkeypatch.setattr(module, "HEADS", heads)
     rng = random.Random(7)
@@ -53,9 +52,9 @@ def test_equals_comparing_all_lines(spark, heads, monkeypatch):
     rows += [(None, "no id here at all"), (500, None), (501, ""), (502, "\n \n"), (503, "one\n\none\none two\r\n"), rows[5],
              (504, " ".join(common * 900))]
     docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, removed string")
-    got = {r.doc_id: (r.n_lines, r.removed) for r in repeated_lines(docs.repartition(5)).collect()}
+    got = {r.doc_id: r.removed for r in repeated_lines(docs.repartition(5)).collect()}
     want = slow(rows)
-    assert got == want and sum(len(gone) for _, gone in want.values()) > 60
+    assert got == want and sum(map(len, want.values())) > 60
 
 
 def test_text_without_lines(spark):
