@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.text import _col, is_blank
 
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
-ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
-EXPIRY_PATTERN = r"^(\d{1,2})/(\d{4})$"
+EVENT_TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
+ISO_DATE_PATTERN = r"\A(\d{4})-(\d{2})-(\d{2})\z"
+EXPIRY_PATTERN = r"\A(\d{1,2})/(\d{4})\z"
 
 def epoch_ntz() -> Column:
     """The TIMESTAMP_NTZ 1970-01-01T00:00:00."""

@@ -185,11 +185,12 @@ def cyclical_columns(state_maxima: dict[str, int | None]) -> list[Column]:
 
 def apply_features(cleaned: DataFrame, state: FeatureState) -> DataFrame:
     """The wide feature table: one row per cleaned record, in one projection."""
-    df = drop_columns(prepared(cleaned), state.dropped_empty)
+    df = prepared(cleaned)
     df = df.withColumn(CVV_MATCH, cvv_match(df))
     df = df.select("*", *calendar_columns(F.col(EVENT_TIME)))
     df = df.select("*", *cyclical_columns(state.maxima)[:3])
     df = df.select("*", *cyclical_columns(state.maxima)[3:])
+    df = drop_columns(df, state.dropped_empty)  # last, since the new columns may come from an empty one
     out = []
     for name in df.columns:
         if name in state.levels:

@@ -13,9 +13,9 @@ _CHECKS = {
     "accountOpenDate": lambda c: parse_iso_date(c).isNotNull(),
     "dateOfLastAddressChange": lambda c: parse_iso_date(c).isNotNull(),
     "currentExpDate": lambda c: parse_expiry_month(c).isNotNull(),
-    "cardCVV": lambda c: c.rlike(r"^\d{3}$"),
-    "enteredCVV": lambda c: c.rlike(r"^\d{3}$"),
-    "cardLast4Digits": lambda c: c.rlike(r"^\d{4}$"),
+    "cardCVV": lambda c: c.rlike(r"\A\d{3}\z"),
+    "enteredCVV": lambda c: c.rlike(r"\A\d{3}\z"),
+    "cardLast4Digits": lambda c: c.rlike(r"\A\d{4}\z"),
 }
 
 

@@ -77,7 +77,7 @@ def field_count(line: Column) -> Column:
 def scan_csv_lines(spark: SparkSession, root: str, tokens: list[str] = CSV_NA_TOKENS) -> CsvScan:
     """Typed records of every CSV file below ``root`` (line 1 is the header) and the quarantine.
 
-    A data line whose field count is not 30, or with a value that does not
+    A data line whose field count is not 30, with an unclosed quote, or with a value that does not
     fit its column's type, goes to the quarantine with file, line and text.
     """
     lines = numbered_lines(spark, root).where(F.col("line_no") > 1)
@@ -85,7 +85,7 @@ def scan_csv_lines(spark: SparkSession, root: str, tokens: list[str] = CSV_NA_TO
         "file_name",
         "line_no",
         "line",
-        (field_count(F.col("line")) == len(RAW_COLUMNS)).alias("_count_ok"),
+        ((field_count(F.col("line")) == len(RAW_COLUMNS)) & (F.regexp_count("line", F.lit('"')) % 2 == 0)).alias("_count_ok"),
         F.from_csv(F.col("line"), _TEXT_SCHEMA.simpleString(), {"quote": '"', "escape": '"', "nullValue": ""}).alias("_r"),
     ).select("file_name", "line_no", "line", "_count_ok", "_r.*")
     exprs, fits = [], F.lit(True)

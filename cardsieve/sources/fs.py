@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import SparkSession
 
 
@@ -64,3 +66,14 @@ def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of ``path`` (``file:/...``, ``hdfs://...``), as Spark reports file paths."""
     fs, p = _fs_and_path(spark, path)
     return str(fs.makeQualified(p).toString()).rstrip("/")
+
+
+def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Spark gave a streaming query when it created its checkpoint."""
+    return json.loads(read_text(spark, f"{checkpoint_dir}/metadata"))["id"]
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern; none if nothing was written there."""
+    fs, p = _fs_and_path(spark, pattern)
+    return [str(s.getPath().toString()) for s in fs.globStatus(p) or []]

@@ -29,7 +29,7 @@ from cardsieve.sources.lines import numbered_lines
 ID_FIELDS = {"txnId", "accountNumber", "customerId"}
 MONEY_FIELDS = {"creditLimit", "availableMoney", "transactionAmount", "currentBalance"}
 _INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+_NUMERIC_TEXT = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 @dataclass
@@ -50,7 +50,7 @@ def _field(name: str, dtype: T.DataType) -> tuple[Column, Column]:
     is_num = is_int | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
     is_str = kind == F.lit("STRING")
     if name in ID_FIELDS:
-        digits = is_str & as_text.rlike(r"^[0-9]+$") & as_text.try_cast("bigint").isNotNull()
+        digits = is_str & as_text.rlike(r"\A[0-9]+\z") & as_text.try_cast("bigint").isNotNull()
         value = F.when(is_int, F.expr(f"try_variant_get(_v, '{path}', 'bigint')")).when(
             digits, as_text.try_cast("bigint")
         )
@@ -74,7 +74,9 @@ def parse_records(lines: DataFrame, keep: list[str]) -> ScanResult:
     """Parse a ``line`` column (with context columns ``keep``) into typed records and a quarantine."""
     present = lines.where(F.trim(F.col("line")) != F.lit(""))
     parsed = present.withColumn("_v", F.expr("try_parse_json(line)"))
-    is_object = F.expr("schema_of_variant(_v)").startswith("OBJECT")
+    # The parser ignores what follows a value; a line with such a rest fails inside one of these two frames.
+    whole = F.expr("try_parse_json(concat('[', line, ']')) is not null and try_parse_json(concat('{\"v\":', line, '}')) is not null")
+    is_object = F.expr("schema_of_variant(_v)").startswith("OBJECT") & whole
     values, fits = [], F.lit(True)
     for name, dtype in RAW_FIELDS:
         v, ok = _field(name, dtype)

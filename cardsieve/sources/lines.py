@@ -17,9 +17,15 @@ from cardsieve.sources import fs
 
 
 def relative_name(spark: SparkSession, root: str, col: str = "_path"):
-    """Path of a file relative to ``root``, from its qualified URI."""
+    """Path of a file relative to ``root``, from its URI-encoded qualified path."""
     prefix = fs.qualify(spark, root) + "/"
-    return F.expr(f"substr({col}, {len(prefix) + 1})")
+    plain = F.url_decode(F.replace(F.col(col), F.lit("+"), F.lit("%2B")))
+    return F.substr(plain, F.lit(len(prefix) + 1))
+
+
+def line_text(value: str = "value"):
+    """A line without the carriage return of a CR LF line break; others are part of the text."""
+    return F.regexp_replace(value, r"\r\z", "")
 
 
 def numbered_lines(spark: SparkSession, root: str, *, glob: str | None = None) -> DataFrame:
@@ -27,11 +33,11 @@ def numbered_lines(spark: SparkSession, root: str, *, glob: str | None = None) -
 
     ``file_name`` is relative to ``root``; ``line`` has no line break.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     raw = reader.text(root).select(
-        F.col("value").alias("line"),
+        line_text().alias("line"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.sources import fs
 from cardsieve.sources.json_lines import parse_records
-from cardsieve.sources.lines import number_lines
+from cardsieve.sources.lines import line_text, number_lines
 
 
 def start_feed_stream(
@@ -32,9 +32,11 @@ def start_feed_stream(
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
+        .option("maxFileAge", "36500d")  # a file is loaded however old it is when it lands
         .load(feed_root)
         .select(
-            F.col("value").alias("line"),
+            line_text().alias("line"),
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
         )
@@ -42,11 +44,12 @@ def start_feed_stream(
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         result = parse_records(number_lines(spark, batch, feed_root), ["file_name", "line_no"])
-        marker = f"{out_dir}/_done/{epoch_id}"
+        batch_id = f"{fs.stream_id(spark, checkpoint_dir)}-{epoch_id}"
+        marker = f"{out_dir}/_done/{batch_id}"
         if fs.exists(spark, marker):
             return
-        result.records.write.mode("overwrite").parquet(f"{out_dir}/records/batch={epoch_id}")
-        result.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={epoch_id}")
+        result.records.write.mode("overwrite").parquet(f"{out_dir}/records/batch={batch_id}")
+        result.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
         fs.create_marker(spark, marker)
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)

@@ -162,3 +162,15 @@ def test_matches_reference_sql(spark, odd_dir, job, sql_name):
     from tests.compare import assert_same
 
     assert_same(job(spark, odd_dir), getattr(features_sql, sql_name), odd_dir, ["card_txns"])
+
+
+def test_features_without_any_entered_cvv_or_event_time(spark):
+    from cardsieve.operators.cleaning import clean_transactions
+    from cardsieve.operators.features import apply_features, fit_features
+    from tests.rows import records
+
+    for missing in ({"enteredCVV": None, "transactionDateTime": "2025-01-02T03:04:05"}, {"transactionDateTime": None}):
+        cleaned = clean_transactions(records(spark, [{"txnId": i, **missing} for i in range(3)]))
+        wide = apply_features(cleaned, fit_features(cleaned))
+        assert {"enteredCVVMatch", "cos_tdom", "txn_day_of_week"} <= set(wide.columns)
+        assert len(wide.collect()) == 3 and not set(missing) - {"transactionDateTime"} & set(wide.columns)
