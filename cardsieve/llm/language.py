@@ -10,7 +10,7 @@ characters other than letters counts as one space.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -69,7 +69,7 @@ class CrossParser:
     #: Texts are parsed side by side in stretches of so many characters; a stretch's end also ends a phrase.
     STRETCH = 1024
     #: Characters parsed at once.
-    BLOCK = 1 << 22
+    BLOCK = 1 << 20
 
     def __init__(self, texts: dict[str, str]) -> None:
         self.languages = sorted(texts)
@@ -119,12 +119,12 @@ class CrossParser:
         total = np.stack([np.bincount(owner, weights=p, minlength=len(documents)) for p in phrases], axis=1)
         return total * np.array(self._bits) / np.maximum(lengths, 1)[:, None]
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+    def predict(self, texts: Sequence[str | None] | pa.Array) -> tuple[list[str], list[float]]:
         """Language and confidence, ``1 - best / second best cost``, of each text."""
         names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
         rows, codes, size = [], [], 0
         for i, text in enumerate(texts):
-            own = self._codes(text or "")
+            own = self._codes((text.as_py() if isinstance(text, pa.Scalar) else text) or "")
             if own.any() and self.languages:
                 rows.append(i)
                 codes.append(own)
@@ -170,7 +170,7 @@ def language_of(text: Column, parser: CrossParser) -> Column:
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            names, scores = parser.predict(batch.to_pylist())
+            names, scores = parser.predict(batch)
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return predict(text)

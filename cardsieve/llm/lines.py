@@ -10,7 +10,6 @@ places of the shared shingle or 64-bit summaries rule out a match.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,14 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardsieve.llm.words import WordHasher, mix, shingles, text_slices
 from cardsieve.session import stored
 
 #: Shingle counts are kept in so many buckets; they only decide the order, so sharing a bucket does no harm.
 RARITY_BUCKETS = 1 << 16
-#: Bits of the filter for lines whose sets are needed; the ones it lets through for nothing are joined away.
+#: Bits of the filter for lines whose sets are needed; the few others that it lets through find no pair.
 FILTER_BITS = 1 << 23
 #: A line is first compared with so many of the earliest lines that share its shingle.
 HEADS = 8
@@ -153,44 +151,60 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]
         yield rest
 
 
-def _shared(postings: DataFrame) -> DataFrame:
-    """The rows whose token another line has too; ``crowded`` where it has more lines than the first comparison covers."""
+def _may_match(g: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, match: LineMatch) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs of rows sizes, places and summaries do not rule out, and how many tokens at least they differ in."""
+    size, place, summary = g["extent"] >> 32, g["extent"] & 0xFFFFFFFF, g["summary"].view(np.uint64)
+    both = size[a] + size[b]
+    need = match.overlap(both)
+    most = np.minimum(size[a] - place[a], size[b] - place[b])  # if they share no rarer token; else they meet there
+    differ = np.bitwise_count(summary[a] ^ summary[b])
+    return (np.minimum(size[a], size[b]) >= need) & (most >= need) & (both - differ >= 2 * need), differ
 
-    def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for g in _groups(batches):
-            token = g["token"]
-            lines = np.searchsorted(token, token, side="right") - np.searchsorted(token, token)
-            keep = lines > 1
-            columns = [v[keep] for v in g.values()] + [lines[keep] > HEADS + 1]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), [*g, "crowded"])
 
-    dealt = postings.repartition("token").sortWithinPartitions("token")
-    return dealt.mapInArrow(several, T.StructType([*postings.schema, T.StructField("crowded", T.BooleanType())]))
+_SHARED = "token long, doc_id long, line_no long, extent long, summary long, several boolean, doc_b long, line_b long"
 
 
-def _pairs(shared: DataFrame, match: LineMatch, heads: range) -> DataFrame:
-    """Pairs of an ``open`` line and an earlier one that may match.
+def _shared(postings: DataFrame, match: LineMatch) -> DataFrame:
+    """The rows whose token another line has too.
 
-    ``heads`` are the places in a token's group, from the earliest line, of the earlier ones to look at.
+    ``doc_b, line_b`` is the most alike of the group's first lines that may match, if any;
+    ``several`` tells whether the group has more than the two lines that this settles.
     """
 
-    def candidates(g: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        first = np.searchsorted(g["token"], g["token"])
-        later = np.flatnonzero(g["open"])
-        size, place, summary = g["extent"] >> 32, g["extent"] & 0xFFFFFFFF, g["summary"].view(np.uint64)
-        for k in range(heads.start, min(heads.stop, int((np.arange(len(first)) - first).max(initial=0)))):
-            a = later[first[later] + k < later]
-            b = first[a] + k
-            both = size[a] + size[b]
-            need = match.overlap(both)
-            most = np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
-            differ = np.bitwise_count(summary[a] ^ summary[b])
-            ok = (np.minimum(size[a], size[b]) >= need) & (most >= need) & (both - differ >= 2 * need)
-            yield a[ok], b[ok]
+    def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for g in _groups(batches):
+            same = g["token"][1:] == g["token"][:-1]
+            keep = np.append(same, False) | np.append(False, same)
+            g = {n: v[keep] for n, v in g.items()}
+            rows = np.arange(len(g["token"]))
+            first = np.searchsorted(g["token"], g["token"])
+            best, least = np.full(len(rows), -1), np.full(len(rows), 65)
+            for k in range(HEADS):
+                a = rows[first + k < rows]
+                b = first[a] + k
+                ok, differ = _may_match(g, a, b, match)
+                closer = ok & (differ < least[a])
+                best[a[closer]], least[a[closer]] = b[closer], differ[closer]
+            partner = [pa.array(g[n][best], mask=best < 0) for n in ("doc_id", "line_no")]
+            more = pa.array(np.searchsorted(g["token"], g["token"], side="right") - first > 2)
+            columns = [*map(pa.array, g.values()), more, *partner]
+            yield pa.RecordBatch.from_arrays(columns, [*g, "several", "doc_b", "line_b"])
+
+    dealt = postings.repartition("token").sortWithinPartitions("token", "doc_id", "line_no")
+    return dealt.mapInArrow(several, _SHARED)
+
+
+def _all_pairs(shared: DataFrame, match: LineMatch) -> DataFrame:
+    """Each ``open`` line with every earlier line that may match."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for g in _groups(batches):
-            for a, b in candidates(g):
+            first = np.searchsorted(g["token"], g["token"])
+            later = np.flatnonzero(g["open"])
+            for k in range(int((later - first[later]).max(initial=0))):
+                later = later[first[later] + k < later]
+                ok, _ = _may_match(g, later, first[later] + k, match)
+                a, b = later[ok], first[later[ok]] + k
                 columns = [g["doc_id"][a], g["line_no"][a], g["doc_id"][b], g["line_no"][b]]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["doc_id", "line_no", "doc_b", "line_b"])
 
@@ -204,7 +218,7 @@ def _filter_bit(doc_id: np.ndarray, line_no: np.ndarray) -> np.ndarray:
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, match: LineMatch, rarity: np.ndarray) -> DataFrame:
-    """``doc_id, line_no, tokens`` for the lines of ``wanted``, read again from the texts."""
+    """``doc_id, line_no, tokens`` for the lines of ``wanted`` and some others, read again from the texts."""
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -226,16 +240,14 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, match: LineMatch, rarity: np.nd
             columns = [pa.array(ids[s.text[hit]]), pa.array(s.line_no[hit]), pa.ListArray.from_arrays(ends, pa.array(tokens))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line_no", "tokens"])
 
-    found = docs.mapInArrow(read, "doc_id long, line_no long, tokens array<long>")
-    return found.join(wanted, ["doc_id", "line_no"], "left_semi").dropDuplicates(["doc_id", "line_no"])
+    return docs.mapInArrow(read, "doc_id long, line_no long, tokens array<long>")
 
 
 def _matched(docs: DataFrame, pairs: DataFrame, match: LineMatch, rarity: np.ndarray) -> DataFrame:
     """The later lines of the pairs whose sets are similar enough."""
     pairs = stored(pairs, "line-pairs")
     earlier = pairs.select(F.col("doc_b").alias("doc_id"), F.col("line_b").alias("line_no"))
-    wanted = stored(pairs.select("doc_id", "line_no").unionByName(earlier).distinct(), "lines-in-pairs")
-    sets = stored(_sets_of(docs, wanted, match, rarity), "line-sets")
+    sets = stored(_sets_of(docs, pairs.select("doc_id", "line_no").unionByName(earlier), match, rarity), "line-sets")
     a, b = sets.withColumnRenamed("tokens", "a"), sets.toDF("doc_b", "line_b", "b")
     both = pairs.join(a, ["doc_id", "line_no"]).join(b, ["doc_b", "line_b"])
     shared = F.size(F.array_intersect("a", "b"))
@@ -264,12 +276,15 @@ def repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame
     )
     extent = F.shiftleft("size", 32) + F.col("place")
     postings = postings.select("token", "doc_id", "line_no", extent.alias("extent"), "summary")
-    shared = stored(_shared(postings), "shared-shingles")
+    shared = stored(_shared(postings, match), "shared-shingles")
     place = ["doc_id", "line_no"]
-    near = _matched(docs, _pairs(shared.withColumn("open", F.lit(True)), match, range(HEADS)), match, rarity)
+    closest = shared.where("doc_b is not null").select(*place, "doc_b", "line_b").distinct()
+    near = _matched(docs, closest, match, rarity)
+    # Most lines of a large family are settled now; only the others meet all earlier ones.
     known = near.withColumn("known", F.lit(True))
-    rest = shared.where("crowded").join(known, place, "left").withColumn("open", F.col("known").isNull()).drop("known")
-    more = _matched(docs, _pairs(rest, match, range(HEADS, sys.maxsize)), match, rarity)
+    rest = shared.where("several").drop("several", "doc_b", "line_b").join(known, place, "left")
+    rest = rest.withColumn("open", F.col("known").isNull()).drop("known")
+    more = _matched(docs, _all_pairs(rest, match), match, rarity)
 
     several = lines.groupBy("key").agg(F.min(F.struct(*place)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     again = lines.join(several, "key").where(F.struct(*place) != F.col("first")).select(*place)

@@ -60,9 +60,12 @@ class WordHasher:
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into ``(first row, bytes, offsets of its rows in the bytes)``; nulls count as empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.fill_null("")
     n = len(texts)
-    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + n + 1]
+    if n == 0:
+        return
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    offsets = np.frombuffer(texts.buffers()[1], dtype=width)[texts.offset : texts.offset + n + 1].astype(np.int64)
     body = texts.buffers()[2]
     data = np.frombuffer(body, dtype=np.uint8) if body is not None else np.zeros(0, dtype=np.uint8)
     row = 0
