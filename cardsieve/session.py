@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +41,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold within the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+#: A step's shuffle files go once its table is written, and long texts reach Python a few megabytes at a time.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet into a fresh folder below the shared folder and return the written table.
 
@@ -46,5 +71,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     no recomputation of what came before.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with settings(df.sparkSession, STEP_SETTINGS):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
