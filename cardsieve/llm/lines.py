@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ RARITY_BUCKETS = 1 << 16
 FILTER_BITS = 1 << 23
 #: A line is first compared with so many of the earliest lines that share its shingle.
 HEADS = 8
+#: Shingles are compared in so many rounds, each with its share of them, so that only that share is shuffled at a time.
+ROUNDS = 4
 
 
 @dataclass(frozen=True)
@@ -269,14 +272,16 @@ def repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame
     lines = stored(_line_table(docs, match, rarity), "lines")
 
     # Equal sets are one line for the join, at the place of the first.
-    first = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no", "size", "summary", "rare")).alias("f")).select("f.*")
+    earliest = F.min(F.struct("doc_id", "line_no", "size", "summary", "rare")).alias("f")
+    first = stored(lines.groupBy("key").agg(earliest, F.count(F.lit(1)).alias("n")).select("key", "n", "f.*"), "line-firsts")
     smallest = 1 / (1 - match.similarity) - 1  # smaller sets match only their equals
     postings = first.where(F.col("size") >= smallest - 1e-9).select(
         "doc_id", "line_no", "size", "summary", F.posexplode("rare").alias("place", "token")
     )
     extent = F.shiftleft("size", 32) + F.col("place")
     postings = postings.select("token", "doc_id", "line_no", extent.alias("extent"), "summary")
-    shared = stored(_shared(postings, match), "shared-shingles")
+    rounds = [postings.where(F.pmod("token", F.lit(ROUNDS)) == k) for k in range(ROUNDS)]
+    shared = reduce(DataFrame.unionByName, [stored(_shared(r, match), "shared-shingles") for r in rounds])
     place = ["doc_id", "line_no"]
     closest = shared.where("doc_b is not null").select(*place, "doc_b", "line_b").distinct()
     near = _matched(docs, closest, match, rarity)
@@ -286,8 +291,8 @@ def repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame
     rest = rest.withColumn("open", F.col("known").isNull()).drop("known")
     more = _matched(docs, _all_pairs(rest, match), match, rarity)
 
-    several = lines.groupBy("key").agg(F.min(F.struct(*place)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = lines.join(several, "key").where(F.struct(*place) != F.col("first")).select(*place)
+    copied = first.where("n > 1").select("key", F.struct(*place).alias("first"))
+    again = lines.join(copied, "key").where(F.struct(*place) != F.col("first")).select(*place)
     gone = again.unionByName(near).unionByName(more)
     return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("line_no").cast("int"))).alias("removed"))
 
