@@ -29,7 +29,7 @@ FILTER_BITS = 1 << 23
 #: A line is first compared with so many of the earliest lines that share its shingle.
 HEADS = 8
 #: Shingles are compared in so many rounds, each with its share of them, so that only that share is shuffled at a time.
-ROUNDS = 4
+ROUNDS = 2
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,17 @@ class LineSets:
     size: np.ndarray
 
 
+def _line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, number and first byte of every line, in order."""
+    begins, breaks = offsets[:-1], np.flatnonzero(data == 0x0A)
+    owner = np.searchsorted(offsets, breaks, side="right") - 1
+    text = np.concatenate((np.arange(len(begins)), owner))
+    begin = np.concatenate((begins, breaks + 1))
+    order = np.lexsort((begin, text))
+    text = text[order]
+    return text, np.arange(len(text)) - np.searchsorted(text, text), begin[order]
+
+
 class LineReader:
     """Cuts texts into lines and their shingle sets. ``rarity`` orders shingles; see :func:`shingle_rarity`."""
 
@@ -65,13 +76,8 @@ class LineReader:
 
     def shingles(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Every shingle and its line, and the lines' texts and numbers."""
-        begins, breaks = offsets[:-1], np.flatnonzero(data == 0x0A)
-        owner = np.searchsorted(offsets, breaks, side="right") - 1
-        text = np.concatenate((np.arange(len(begins)), owner))
-        line_begin = np.concatenate((begins, breaks + 1))
-        order = np.lexsort((line_begin, text))
-        text, line_begin = text[order], line_begin[order]
-        line_no = np.arange(len(text)) - np.searchsorted(text, text)
+        begins = offsets[:-1]
+        text, line_no, line_begin = _line_bounds(data, offsets)
         starts, hashes = self._words.words(data, begins[begins < len(data)])
         bounds = np.append(np.searchsorted(starts, line_begin), len(starts))
         found, line = shingles(hashes, np.repeat(np.arange(len(text)), np.diff(bounds)), self._shingle_words)
@@ -80,7 +86,10 @@ class LineReader:
     def sets(self, data: np.ndarray, offsets: np.ndarray) -> LineSets:
         found, line, text, line_no = self.shingles(data, offsets)
         tokens = self._rarity[found >> np.uint64(48)] | found >> np.uint64(7)
-        order = np.lexsort((tokens, line))
+        order = np.argsort(tokens)
+        # NumPy sorts 16-bit numbers by radix, and a slice rarely has more lines.
+        owner = line[order].astype(np.uint16 if len(text) <= 1 << 16 else np.int64)
+        order = order[np.argsort(owner, kind="stable")]
         tokens, line = tokens[order], line[order]
         new = np.ones(len(tokens), dtype=bool)
         new[1:] = (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])
@@ -235,12 +244,20 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, match: LineMatch, rarity: np.nd
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = LineReader(match.shingle_words, rarity)
         for ids, data, offsets in _slices(batches):
-            s = reader.sets(data, offsets)
-            bit = _filter_bit(ids[s.text], s.line_no)
-            hit = (table[bit >> 6] >> (bit & 63) & 1).astype(bool)
-            tokens = s.tokens[np.repeat(hit, s.size)].view(np.int64)
-            ends = pa.array(np.append(0, np.cumsum(s.size[hit])), pa.int32())
-            columns = [pa.array(ids[s.text[hit]]), pa.array(s.line_no[hit]), pa.ListArray.from_arrays(ends, pa.array(tokens))]
+            text, line_no, begin = _line_bounds(data, offsets)
+            bit = _filter_bit(ids[text], line_no)
+            hit = np.flatnonzero(table[bit >> 6] >> (bit & 63) & 1)
+            if not len(hit):
+                continue
+            # The lines found become texts of their own, without their line feeds.
+            end = np.append(begin[1:], len(data))
+            end -= np.append(text[1:] == text[:-1], False)
+            body = np.concatenate([data[i:j] for i, j in zip(begin[hit], end[hit])])
+            s = reader.sets(body, np.append(0, np.cumsum(end[hit] - begin[hit])))
+            own = hit[s.text]
+            ends = pa.array(np.append(s.first, len(s.tokens)), pa.int32())
+            tokens = pa.ListArray.from_arrays(ends, pa.array(s.tokens.view(np.int64)))
+            columns = [pa.array(ids[text[own]]), pa.array(line_no[own]), tokens]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line_no", "tokens"])
 
     return docs.mapInArrow(read, "doc_id long, line_no long, tokens array<long>")
