@@ -57,10 +57,20 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 8 << 20
+
+
+def bound_text_batches(spark: SparkSession) -> None:
+    """Let long texts reach Python a few megabytes at a time, unless the session has a limit of its own."""
+    if spark.conf.get(ARROW_BATCH, None) is None:
+        spark.conf.set(ARROW_BATCH, str(ARROW_BATCH_BYTES))
+
+
 #: A step's shuffle files go once its table is written, and long texts reach Python a few megabytes at a time.
 STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    ARROW_BATCH: str(ARROW_BATCH_BYTES),
 }
 
 
