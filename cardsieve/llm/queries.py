@@ -18,9 +18,11 @@ from cardsieve.llm.simhash import near_duplicates
 from cardsieve.llm.urls import UrlRule, judge_urls
 from cardsieve.llm.vectors import usable_vectors
 from cardsieve.plans.tables import read_table
+from cardsieve.session import bound_text_batches
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    bound_text_batches(spark)
     return read_table(spark, data_dir, "documents")
 
 

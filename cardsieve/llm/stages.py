@@ -10,10 +10,12 @@ from cardsieve.llm.lines import repeated_lines, without_lines
 from cardsieve.llm.mixing import SourceMix, cycled_weights
 from cardsieve.llm.queries import byte_pair_codec, token_digests
 from cardsieve.llm.simhash import near_duplicates
+from cardsieve.session import bound_text_batches
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with text in a language, which ``lang`` then names; those without a letter go."""
+    bound_text_batches(spark)
     parser = CrossParser(labelled_sample(docs))
     found = docs.select(F.struct("*").alias("row"), language_of(F.col("text"), parser)["lang"].alias("found"))
     kept = found.where(F.col("found") != UNDETERMINED)
@@ -46,4 +48,5 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token counts and digests of every row."""
+    bound_text_batches(spark)
     return token_digests(docs, byte_pair_codec())
