@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.operators import cleaning, recurrence
+from cardsieve.operators import cleaning, recurrence, reversals
 from cardsieve.operators.ordering import preview_by
 from cardsieve.plans.tables import card_txns
 from cardsieve.session import new_run_dir
@@ -51,6 +51,11 @@ def multi_swipe_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return recurrence.multi_swipe_chains(card_txns(spark, data_dir))
 
 
+def matched_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reversal with the charge it cancels, which the cleaned table still holds."""
+    return reversals.match_reversals(card_txns(spark, data_dir))
+
+
 def cleaning_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_by_account(card_txns(spark, data_dir))
 
