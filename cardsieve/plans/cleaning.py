@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.operators import cleaning, recurrence, reversals
+from cardsieve.operators import cleaning, recurrence, reversals, spend
 from cardsieve.operators.ordering import preview_by
 from cardsieve.plans.tables import card_txns
 from cardsieve.session import new_run_dir
@@ -56,6 +56,11 @@ def matched_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reversals.match_reversals(card_txns(spark, data_dir))
 
 
+def net_spend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and month, what was charged and what is left without reversed and repeated charges."""
+    return spend.net_spend(card_txns(spark, data_dir))
+
+
 def cleaning_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_by_account(card_txns(spark, data_dir))
 
