@@ -6,9 +6,10 @@ not exactly ``REVERSAL`` (null and blank types stay) and its gap is 0 or above
 purchase shortly after its reversal goes, and a chain of close repeats
 collapses to its first record however long it lasts.
 
-Every report here is one aggregation over the same gap-annotated records
+Every report here is one aggregation over the same records with their fate
 (``recurrence.annotate_fate``): one shuffle for the gaps, then partial
-aggregation for the reports.
+aggregation for the reports. Only the rejects, which show gaps of any length,
+need more.
 """
 
 from __future__ import annotations
@@ -27,16 +28,11 @@ def _restore_columns(df: DataFrame, columns: list[str]) -> DataFrame:
 def clean_transactions(raw: DataFrame, *, bucket_seconds: int = rec.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Kept records with every input column; ``transactionDateTime`` holds the parsed time."""
     columns = list(raw.columns)
-    kept = (
-        rec.annotate_gaps(rec.well_formed(raw), bucket_seconds=bucket_seconds)
-        .withColumn(rec.FATE, rec.fate())
-        .where(F.col(rec.FATE) == rec.KEPT)
-    )
-    return _restore_columns(kept, columns)
+    return cleaned_from_annotated(rec.annotate_fate(rec.well_formed(raw), bucket_seconds=bucket_seconds), columns)
 
 
 def split_clean(raw: DataFrame, *, bucket_seconds: int = rec.DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """All raw records annotated with gap and fate; malformed records included."""
+    """All raw records with their fate; malformed records included."""
     return rec.annotate_fate(raw, bucket_seconds=bucket_seconds)
 
 
@@ -47,7 +43,7 @@ def cleaned_from_annotated(annotated: DataFrame, columns: list[str] | None = Non
 
 def cleaning_rejects(raw: DataFrame, *, bucket_seconds: int = rec.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Every removed record with its reason and gap, the event time as raw text."""
-    return rejects_from_annotated(split_clean(raw, bucket_seconds=bucket_seconds))
+    return rejects_from_annotated(rec.annotate_gaps(raw, bucket_seconds=bucket_seconds).withColumn(rec.FATE, rec.fate()))
 
 
 def rejects_from_annotated(annotated: DataFrame) -> DataFrame:
@@ -59,9 +55,9 @@ def rejects_from_annotated(annotated: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_times(annotated: DataFrame) -> DataFrame:
+def quarantined_times(annotated: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Records whose event time is malformed, all columns with the raw text."""
-    return annotated.where(F.col(rec.FATE) == rec.MALFORMED_TIME).select(*RAW_COLUMNS)
+    return annotated.where(F.col(rec.FATE) == rec.MALFORMED_TIME).select(*(columns or RAW_COLUMNS))
 
 
 def _fate_counts() -> list:
@@ -77,8 +73,11 @@ def _fate_counts() -> list:
 
 def clean_shape_report(raw: DataFrame, *, bucket_seconds: int = rec.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """One row: raw and cleaned row and column counts, and rows removed per reason."""
-    n_cols = len(raw.columns)
-    a = split_clean(raw, bucket_seconds=bucket_seconds).agg(*_fate_counts())
+    return shape_report(split_clean(raw, bucket_seconds=bucket_seconds), len(raw.columns))
+
+
+def shape_report(annotated: DataFrame, n_cols: int) -> DataFrame:
+    a = annotated.agg(*_fate_counts())
     return a.select(
         F.col("input_rows"),
         F.lit(n_cols).cast("int").alias("input_columns"),

@@ -9,12 +9,15 @@ has a null part (blank merchant names count as null).
 Scale. A plain ``lag`` over ``Window.partitionBy(K)`` puts every record of a
 key into one task; one fleet account with fixed amounts can hold a large
 share of all records, so that task would sort a large part of the table.
-Here the window is partitioned by ``(K, time bucket)`` instead, and the gap of
-the first record in each bucket comes from a small per-bucket summary (its
-last event time), carried forward by a second window over the summary only.
-The summary is aggregated on the same hash partitioning as the window, so the
-full table is shuffled once; only the summary (one row per key and bucket)
-moves again. ``bucket_seconds`` bounds the work of one task to one key-hour.
+Here the window is partitioned by ``(K, time bucket)`` instead, which bounds
+the work of one task to one key and ``bucket_seconds``. What the first record
+of a bucket needs from earlier buckets comes in one of two ways:
+
+* ``annotate_near_gaps`` finds gaps up to a limit, which is all that the
+  cleaning asks for. The last records of each bucket are also dealt to the
+  next one, so the table is read and shuffled once and joined with nothing.
+* ``annotate_gaps`` finds gaps of any length. It joins a summary with each
+  bucket's last event time, carried forward by a window over the summary.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from cardsieve.functions import epoch_ntz, blank_to_null, epoch_seconds, event_t
 from cardsieve.schema import EVENT_TIME, MULTI_SWIPE_SECONDS, REPEAT_KEY, REVERSAL, TXN_ID
 
 DEFAULT_BUCKET_SECONDS = 3600
+NEAR_REPEAT_SECONDS = 1800
 _NULL_TIME_BUCKET = 2**62  # bucket of records without an event time: sorts after every real bucket
 
 # Helper columns added by ``with_event_time`` and ``annotate_gaps``.
@@ -118,6 +122,39 @@ def annotate_gaps(
     return out.drop("_prev_in_bucket", "_prev_bucket_last", "_key_count")
 
 
+def annotate_near_gaps(
+    df: DataFrame,
+    within: int,
+    *,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    key: tuple[str, str, str] = REPEAT_KEY,
+    time_col: str = EVENT_TIME,
+    previous: Column | None = None,
+) -> DataFrame:
+    """Add ``multiSwipeDiffSeconds`` as far as it is at most ``within`` seconds; longer gaps count as 0.
+
+    ``previous`` is an expression over the record before, added as ``_previous``
+    where there is a gap. Malformed event times are marked and have a null gap.
+    """
+    if T not in df.columns:
+        df = with_event_time(df, time_col)
+    df = with_repeat_key(df, key)
+    t_sec = F.col(T_SEC)
+    own, last = (F.floor(t / F.lit(bucket_seconds)) for t in (t_sec, t_sec + F.lit(within)))
+    # Records without a time or a whole key have no gap, so they may go anywhere.
+    buckets = F.when(F.col(IN_GROUP) & t_sec.isNotNull(), F.sequence(own, last)).otherwise(F.array(F.xxhash64(TXN_ID)))
+    dealt = df.select("*", F.posexplode(buckets).alias("_nth_bucket", BUCKET))
+
+    w = Window.partitionBy(*KEY_COLS, BUCKET).orderBy(t_sec.asc_nulls_last(), F.col(TXN_ID).asc_nulls_last())
+    since = t_sec - F.lag(T_SEC).over(w)
+    near = F.when(F.col(IN_GROUP) & since.between(1, within), since)
+    out = dealt.withColumn(GAP, F.when(~F.col(MALFORMED), F.coalesce(near, F.lit(0))).cast("bigint"))
+    if previous is not None:
+        out = out.withColumn("_previous", F.lag(previous).over(w))
+        out = out.withColumn("_previous", F.when(F.col(GAP) > 0, F.col("_previous")))
+    return out.where("_nth_bucket = 0").drop("_nth_bucket")
+
+
 def fate(gap: Column | None = None, type_col: str = "transactionType", limit: int = MULTI_SWIPE_SECONDS) -> Column:
     """What the cleaning does with a gap-annotated record: kept, or the removal reason."""
     gap = F.col(GAP) if gap is None else gap
@@ -130,8 +167,8 @@ def fate(gap: Column | None = None, type_col: str = "transactionType", limit: in
 
 
 def annotate_fate(df: DataFrame, *, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Raw records with gap and ``_fate`` (kept / malformed_time / reversal / multi_swipe)."""
-    return annotate_gaps(df, bucket_seconds=bucket_seconds).withColumn(FATE, fate())
+    """Raw records with ``_fate`` (kept / malformed_time / reversal / multi_swipe) and the gap that decides it."""
+    return annotate_near_gaps(df, MULTI_SWIPE_SECONDS, bucket_seconds=bucket_seconds).withColumn(FATE, fate())
 
 
 def well_formed(df: DataFrame, time_col: str = EVENT_TIME) -> DataFrame:
@@ -167,10 +204,10 @@ def recurrence_counts(raw: DataFrame, key: tuple[str, str, str] = REPEAT_KEY) ->
 
 
 def near_repeats(
-    raw: DataFrame, *, max_seconds: int = 1800, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+    raw: DataFrame, *, max_seconds: int = NEAR_REPEAT_SECONDS, bucket_seconds: int = 4 * NEAR_REPEAT_SECONDS
 ) -> DataFrame:
     """Records repeating an earlier record of the same key less than ``max_seconds`` later."""
-    out = annotate_gaps(well_formed(raw), bucket_seconds=bucket_seconds)
+    out = annotate_near_gaps(well_formed(raw), max_seconds, bucket_seconds=bucket_seconds)
     return out.where((F.col(GAP) > 0) & (F.col(GAP) < max_seconds)).select(
         TXN_ID,
         *REPEAT_KEY,

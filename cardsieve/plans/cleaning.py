@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardsieve.operators import cleaning, recurrence, reversals, spend
 from cardsieve.operators.ordering import preview_by
 from cardsieve.plans.tables import card_txns
 from cardsieve.session import new_run_dir
-from cardsieve.sources.stage import read_stage_table, write_stage_table
+from cardsieve.sources.stage import current_version_path, read_stage_table, write_stage_table
 
 
 def cleaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,54 +72,47 @@ def daily_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.daily_cleaning_summary(card_txns(spark, data_dir))
 
 
-@dataclass
-class CleaningOutputs:
-    cleaned: str
-    quarantine: str
-    report: str
+def run_cleaning(raw: DataFrame, out_dir: str) -> None:
+    """The cleaning job: write every record by its fate, then the report of row and column counts.
 
+    The records are written once. ``cleaned_table`` and ``quarantine_table``
+    read their own folders of that table; the report is written last, so it
+    marks a finished run.
+    """
+    columns = list(raw.columns)
+    records = cleaning.split_clean(raw).select(*columns, recurrence.T, recurrence.FATE)
+    write_stage_table(records, f"{out_dir}/records", partition_by=[recurrence.FATE])
+    report = cleaning.shape_report(written_records(raw, out_dir), len(columns))
+    write_stage_table(report, f"{out_dir}/report")
 
-def run_cleaning(raw: DataFrame, out_dir: str) -> CleaningOutputs:
-    """The cleaning job: write the cleaned table, the quarantine of malformed times and the shape report.
 
-    Records are annotated once and written partitioned by their fate; the
-    cleaned table, the quarantine and the report are then read back from that
-    one write with partition pruning, so the gap shuffle runs once.
-    """
-    spark = raw.sparkSession
-    n_cols = len(raw.columns)
-    annotated_path = f"{out_dir}/annotated"
-    annotated = cleaning.split_clean(raw).select(*raw.columns, recurrence.T, recurrence.GAP, recurrence.FATE)
-    write_stage_table(annotated, annotated_path, partition_by=[recurrence.FATE])
-    stored = read_stage_table(spark, annotated_path)
-    outputs = CleaningOutputs(f"{out_dir}/cleaned", f"{out_dir}/quarantine", f"{out_dir}/report")
-    write_stage_table(cleaning.cleaned_from_annotated(stored, list(raw.columns)), outputs.cleaned)
-    write_stage_table(cleaning.quarantined_times(stored), outputs.quarantine)
-    counts = stored.groupBy(recurrence.FATE).count().collect()  # at most four rows
-    by = {r[recurrence.FATE]: r["count"] for r in counts}
-    report = spark.createDataFrame(
-        [
-            (
-                sum(by.values()),
-                n_cols,
-                by.get(recurrence.MALFORMED_TIME, 0),
-                by.get(recurrence.REVERSAL_REASON, 0),
-                by.get(recurrence.MULTI_SWIPE, 0),
-                by.get(recurrence.KEPT, 0),
-                n_cols,
-            )
-        ],
-        "input_rows bigint, input_columns int, malformed_rows bigint, reversal_rows bigint,"
-        " multi_swipe_rows bigint, output_rows bigint, output_columns int",
-    )
-    write_stage_table(report, outputs.report)
-    return outputs
+def written_records(raw: DataFrame, out_dir: str) -> DataFrame:
+    """What ``run_cleaning`` wrote for ``raw``: all records, with the parsed event time and the fate."""
+    schema = StructType([*raw.schema.fields]).add(recurrence.T, "timestamp_ntz").add(recurrence.FATE, "string")
+    path = current_version_path(raw.sparkSession, f"{out_dir}/records")
+    return raw.sparkSession.read.schema(schema).parquet(path)
+
+
+def cleaned_table(raw: DataFrame, out_dir: str) -> DataFrame:
+    """The cleaned table that ``run_cleaning`` wrote for ``raw``."""
+    return cleaning.cleaned_from_annotated(written_records(raw, out_dir), list(raw.columns))
+
+
+def quarantine_table(raw: DataFrame, out_dir: str) -> DataFrame:
+    """The records with a malformed event time that ``run_cleaning`` set aside, with the raw text."""
+    return cleaning.quarantined_times(written_records(raw, out_dir), list(raw.columns))
+
+
+def stored_cleaned_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the cleaning job into ``out_dir``, by default a fresh shared folder; returns the cleaned table."""
+    raw, out_dir = card_txns(spark, data_dir), out_dir or new_run_dir(spark, "cleaning")
+    run_cleaning(raw, out_dir)
+    return cleaned_table(raw, out_dir)
 
 
 def preview_cleaned(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The cleaned records with the k smallest txnIds (arrival order), copies included, with position."""
-    out = run_cleaning(card_txns(spark, data_dir), new_run_dir(spark, "preview-cleaning"))
-    cleaned = read_stage_table(spark, out.cleaned)
+    cleaned = cleaned_transactions(spark, data_dir)
     return preview_by(cleaned, "txnId", k).withColumn("position", F.col("position").cast("int"))
 
 

@@ -13,13 +13,13 @@ from cardsieve.operators.cleaning import clean_transactions
 from cardsieve.operators.typing import cvv_match, parse_card_dates as _parse_dates
 from cardsieve.plans.tables import card_txns
 from cardsieve.schema import EVENT_TIME, LEAKAGE_COLUMNS, NA_TOKENS, TXN_ID
-from cardsieve.session import cut_lineage, new_run_dir
-from cardsieve.sources.stage import write_stage_table
+from cardsieve.session import new_run_dir, stored
+from cardsieve.sources.stage import read_stage_table, write_stage_table
 
 
 def stored_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned records, checkpointed in the shared folder so fitting and applying read them once."""
-    return cut_lineage(clean_transactions(card_txns(spark, data_dir)))
+    """Cleaned records as a table in the shared folder, from which fitting and applying read the columns they need."""
+    return stored(clean_transactions(card_txns(spark, data_dir)), "cleaned")
 
 
 def _fitted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, feat.FeatureState]:
@@ -28,9 +28,9 @@ def _fitted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, feat.Feature
 
 
 def extracted_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table in long form: ``txnId, feature, num, text``."""
-    cleaned, state = _fitted(spark, data_dir)
-    return feat.to_long(feat.apply_features(cleaned, state))
+    """Run the feature job into a fresh shared folder; returns its table in long form: ``txnId, feature, num, text``."""
+    _, outputs = run_feature_extraction(stored_cleaned(spark, data_dir), new_run_dir(spark, "features"))
+    return feat.to_long(read_stage_table(spark, outputs.features))
 
 
 def parsed_card_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,15 +48,18 @@ def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cycle_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = clean_transactions(card_txns(spark, data_dir))
+    return _maxima(clean_transactions(card_txns(spark, data_dir)))
+
+
+def _maxima(cleaned: DataFrame) -> DataFrame:
     t = F.col(EVENT_TIME)
     return cleaned.agg(*[F.max(fn(t)).cast("int").alias(m) for _, _, fn, m in feat.CALENDAR_PARTS])
 
 
 def cyclical_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned, state = _fitted(spark, data_dir)
-    parts = cleaned.select(TXN_ID, *feat.calendar_columns(F.col(EVENT_TIME)))
-    cyc = feat.cyclical_columns(state.maxima)
+    times = stored(clean_transactions(card_txns(spark, data_dir)).select(TXN_ID, EVENT_TIME), "event-times")
+    parts = times.select(TXN_ID, *feat.calendar_columns(F.col(EVENT_TIME)))
+    cyc = feat.cyclical_columns(_maxima(times).first().asDict())
     return parts.select("*", *cyc[:3]).select("*", *cyc[3:]).select(TXN_ID, *feat.CYCLICAL_COLUMNS)
 
 
@@ -130,8 +133,8 @@ def amount_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> Dat
 
 
 def multi_swipe_gap_histogram(spark: SparkSession, data_dir: str, bins: int = 300) -> DataFrame:
-    near = recurrence.near_repeats(card_txns(spark, data_dir), max_seconds=1800)
-    return profile.equal_width_histogram(near, recurrence.GAP, bins)
+    gaps = stored(recurrence.near_repeats(card_txns(spark, data_dir)).select(recurrence.GAP), "near-gaps")
+    return profile.equal_width_histogram(gaps, recurrence.GAP, bins)
 
 
 @dataclass
@@ -153,7 +156,3 @@ def run_feature_extraction(cleaned: DataFrame, out_dir: str) -> tuple[feat.Featu
     ]
     write_stage_table(spark.createDataFrame(report, "column_name string, item string, value bigint"), outputs.report)
     return state, outputs
-
-
-def features_run_dir(spark: SparkSession) -> str:
-    return new_run_dir(spark, "features")

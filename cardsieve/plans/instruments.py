@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators import instruments, quality
 from cardsieve.operators.cleaning import clean_transactions
-from cardsieve.plans.cleaning import run_cleaning
+from cardsieve.plans.cleaning import stored_cleaned_transactions
 from cardsieve.plans.tables import card_txns
-from cardsieve.session import new_run_dir
-from cardsieve.sources.stage import read_stage_table
 
 
 def instrument_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,8 +16,7 @@ def instrument_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_shared_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts per instrument on the cleaned table written by the cleaning job (left unchanged)."""
-    out = run_cleaning(card_txns(spark, data_dir), new_run_dir(spark, "screen-cleaning"))
-    return instruments.accounts_per_instrument(read_stage_table(spark, out.cleaned))
+    return instruments.accounts_per_instrument(stored_cleaned_transactions(spark, data_dir))
 
 
 def approx_accounts_per_instrument(spark: SparkSession, data_dir: str) -> DataFrame:

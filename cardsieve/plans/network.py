@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions import instrument_id, is_blank, parse_event_time
+from cardsieve.operators import recurrence as rec
 from cardsieve.plans.tables import read_table
+from cardsieve.schema import EVENT_TIME, MULTI_SWIPE_SECONDS
 
 
 def network_txns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +44,29 @@ def account_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(both & (merchant != acquirer)).alias("n_differing"),
     )
     return counted.withColumn("differing_share", F.try_divide("n_differing", "n_compared"))
+
+
+def missed_multi_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multi-swipes by merchant id that the cleaning keeps, because the merchant's name is missing or differs.
+
+    Each comes with the record just before it at the same account, merchant id and amount.
+    """
+    by_name = rec.annotate_fate(rec.well_formed(network_txns(spark, data_dir)))
+    judged = by_name.withColumn("_by_name", F.col(rec.FATE)).drop(rec.BUCKET, rec.GAP)
+    by_id = rec.annotate_near_gaps(
+        judged,
+        MULTI_SWIPE_SECONDS,
+        key=("accountNumber", "merchantId", "transactionAmount"),
+        previous=F.struct("txnId", "merchantName"),
+    )
+    return by_id.where((F.col("_by_name") == rec.KEPT) & (F.col(rec.GAP) > 0)).select(
+        "txnId",
+        "accountNumber",
+        "merchantId",
+        "transactionAmount",
+        F.col(rec.T).alias(EVENT_TIME),
+        "merchantName",
+        F.col(rec.GAP).alias("gap_seconds"),
+        F.col("_previous.txnId").alias("previous_txn_id"),
+        F.col("_previous.merchantName").alias("previous_name"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators import features as feat
-from cardsieve.plans.cleaning import run_cleaning
+from cardsieve.plans.cleaning import cleaned_table, run_cleaning
 from cardsieve.plans.ingest import ingest_feed
 from cardsieve.plans.model import holdout_report
 from cardsieve.sources import fs
@@ -23,7 +23,7 @@ def fraud_report_from_feed(spark: SparkSession, feed_root: str, out_dir: str) ->
     clean_dir = f"{out_dir}/clean"
     if not has_stage_table(spark, f"{clean_dir}/report"):
         run_cleaning(raw, clean_dir)
-    cleaned = read_stage_table(spark, f"{clean_dir}/cleaned")
+    cleaned = cleaned_table(raw, clean_dir)
     feat_dir = f"{out_dir}/features"
     if not has_stage_table(spark, f"{feat_dir}/features"):
         state_path = f"{feat_dir}/feature_state.json"

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators import cleaning, cleaning_sql, recurrence
 from cardsieve.plans import cleaning as jobs
+from cardsieve.sources.stage import read_stage_table
 from tests.compare import assert_same
 from tests.rows import records, ts
 
@@ -106,3 +107,17 @@ def test_preview_takes_five_smallest_distinct_ids(spark, odd_dir):
     assert sorted({(r["position"], r["txnId"]) for r in got}) == list(zip(range(1, 6), smallest))
     copies = cleaned.where(F.col("txnId").isin(smallest)).count()
     assert df.count() == copies
+
+
+def test_job_writes_the_cleaned_table_the_quarantine_and_the_report(spark, edge_raw, tmp_path):
+    jobs.run_cleaning(edge_raw, f"{tmp_path}/run")
+    cleaned = jobs.cleaned_table(edge_raw, f"{tmp_path}/run")
+    assert cleaned.schema["transactionDateTime"].dataType.typeName() == "timestamp_ntz"
+    assert {r.txnId for r in cleaned.collect()} == {i for i, *_, k in EDGE_CASES if k}
+    aside = {r.txnId: r.transactionDateTime for r in jobs.quarantine_table(edge_raw, f"{tmp_path}/run").collect()}
+    assert set(aside) == {100, 101, 102, 103} and aside[102] == "2024-01-01"
+    report = read_stage_table(spark, f"{tmp_path}/run/report").first()
+    assert (report.input_rows, report.malformed_rows, report.output_rows) == (24, 4, cleaned.count())
+    nothing = edge_raw.limit(0)
+    jobs.run_cleaning(nothing, f"{tmp_path}/empty")
+    assert jobs.cleaned_table(nothing, f"{tmp_path}/empty").count() == 0

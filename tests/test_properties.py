@@ -88,13 +88,11 @@ def test_cleaning_matches_brute_force(spark, rows, bucket, with_copies):
     assert got_gaps == expected_gaps
 
 
-def test_cleaning_plan_has_no_python_and_one_wide_shuffle(spark, sf_small):
+def test_cleaning_plan_has_one_scan_one_shuffle_and_no_join(spark, sf_small):
     raw = spark.read.parquet(f"{sf_small}/card_txns.parquet")
     plan = cleaning.clean_transactions(raw)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    wide_exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "_bucket" in line]
-    assert len(wide_exchanges) >= 1
-    assert sum(1 for line in plan.splitlines() if "Exchange" in line and "merchantCategoryCode" in line) <= 1
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1 and "Join" not in plan
 
 
 def test_bins_sum_to_values_and_indicators_sum_to_one(spark, sf_small):
