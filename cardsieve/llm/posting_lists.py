@@ -3,8 +3,9 @@
 Centroids are fitted on a bounded sample. A vector near a boundary is listed
 under every centroid that is almost as near as its nearest one. A query walks a
 graph of neighbouring centroids, held in memory, to those nearest to it, and
-searches the lists of all that are not much further away than the first. Lists
-and their queries are cut into blocks of bounded size.
+searches the lists of all that are not much further away than the first, and
+more lists where these hold too few vectors. Lists and their queries are cut
+into blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -91,13 +92,29 @@ class CentroidGraph:
         found = np.flatnonzero(distance <= reach * nearest)
         return found[np.argsort(distance[found], kind="stable")]
 
+    def holding(self, least: int, found: np.ndarray, query: np.ndarray, held: np.ndarray) -> np.ndarray:
+        """``found`` and the next nearest centroids, until they have ``least`` of the vectors that ``held`` counts, or all."""
+        have = held[found].sum()
+        if have >= least:
+            return found
+        apart = self.centroids - query
+        order = np.argsort(np.einsum("ij,ij->i", apart, apart), kind="stable")
+        more = order[~np.isin(order, found)]
+        return np.concatenate((found, more[: np.searchsorted(have + np.cumsum(held[more]), least) + 1]))
 
-def _lists(vector: Column, graph: CentroidGraph, top_norm: float, options: ListOptions, is_query: bool) -> Column:
-    """The numbers of the lists that hold a vector, or that a query searches, nearest first.
+
+def _lists(
+    vector: Column, graph: CentroidGraph, top_norm: float, options: ListOptions, held: np.ndarray | None = None, least: int = 0
+) -> Column:
+    """The numbers of the lists that hold a vector, nearest first.
+
+    With ``held``, the vectors nearest to each centroid, they are the lists that
+    a query searches; these hold ``least`` different vectors if there are so many.
 
     Vectors get one more component that makes them all equally long, and queries
     a zero; the nearest vector is then the one with the largest inner product.
     """
+    is_query = held is not None
 
     @F.arrow_udf("array<int>")
     def lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -109,7 +126,7 @@ def _lists(vector: Column, graph: CentroidGraph, top_norm: float, options: ListO
             more = np.zeros(len(x)) if is_query else np.sqrt(np.maximum(top_norm**2 - norms, 0))
             x = np.column_stack((x, more))
             if is_query:
-                found = [graph.within(q, options.reach) for q in x]
+                found = [graph.holding(least, graph.within(q, options.reach), q, held) for q in x]
             else:
                 found = []
                 for part in np.array_split(x, len(x) // 1024 + 1):
@@ -148,11 +165,16 @@ def approximate_top(vectors: DataFrame, queries: DataFrame, k: int = 20, options
     sample = np.column_stack((sample, np.sqrt(np.maximum(top - norms, 0))))
     graph = CentroidGraph(fit_centroids(sample, min(options.centroids, -(-n // options.list_rows))), options.links)
 
-    def numbered(rows: DataFrame, is_query: bool) -> DataFrame:
-        lists = _lists(F.col("vector"), graph, float(np.sqrt(top)), options, is_query)
+    def numbered(rows: DataFrame, *search: np.ndarray | int) -> DataFrame:
+        lists = _lists(F.col("vector"), graph, float(np.sqrt(top)), options, *search)
         return stored(rows.select("vec_id", "vector", lists.alias("lists")), "listed")
 
-    listed, asked = numbered(found, False), numbered(queries, True)
+    listed = numbered(found)
+    # Each vector counts once, in its first list; one of those that a query finds may be its own.
+    held = np.zeros(len(graph.centroids), dtype=np.int64)
+    for nearest, count in listed.groupBy(F.get("lists", F.lit(0))).count().collect():
+        held[nearest] = count
+    asked = numbered(queries, held, k + 1)
 
     def parts(rows: DataFrame) -> Column:
         """Per list, the number of parts that keeps each within ``block_rows``."""

@@ -59,3 +59,13 @@ def test_approximate_search_finds_most(spark):
     want = {(q, i): s for q, _, i, s in slow(plain, [i for i in sorted(plain) if i % 20 == 0 and i != 10], 7)}
     assert len(got) == len(want) and len(want.keys() & got.keys()) >= 0.9 * len(want)
     assert all(got[p] == pytest.approx(want[p]) for p in want.keys() & got.keys())
+
+
+def test_approximate_search_fills_up_from_further_lists(spark):
+    # Equally long vectors in tight groups of 1 to 4, far from each other, so that most lists hold fewer than are asked for.
+    rows = [(4 * g + i, [10.0 * (j == g) + 0.01 * (j == (g + i) % 24) for j in range(24)]) for g in range(24) for i in range(g % 4 + 1)]
+    rows = [(n, (np.array(x) / np.linalg.norm(x)).tolist()) for n, x in rows]
+    vectors = usable_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    for k, want in ((7, 7), (100, len(rows) - 1)):
+        got = approximate_top(vectors, vectors, k, ListOptions(list_rows=2)).groupBy("query_id").count().collect()
+        assert len(got) == len(rows) and {r["count"] for r in got} == {want}
