@@ -63,6 +63,38 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return step
 
 
+def packed(states: np.ndarray, codes: np.ndarray, n: int) -> np.ndarray:
+    """A different offset for each of ``n`` states, such that all transitions have places ``offset + code`` of their own.
+
+    Few of the possible transitions exist, so states can share a stretch of the
+    table. Those with many transitions choose their offsets first, at random;
+    the range grows until all have found room.
+    """
+    rng = np.random.default_rng(3)
+    degree = np.bincount(states, minlength=n)
+    offsets = np.zeros(n, dtype=np.int64)
+    width, size = int(codes.max(initial=0)) + 1, 2 * (len(codes) + n)
+    taken, begun = np.zeros(size + width, dtype=bool), np.zeros(size, dtype=bool)
+    rank = np.frexp(degree)[1]  # bits of the degree
+    for r in range(int(rank.max(initial=0)), -1, -1):
+        left = np.flatnonzero(rank == r)
+        own = np.flatnonzero(rank[states] == r)
+        while len(left):
+            offsets[left] = rng.integers(0, size, len(left))
+            at = offsets[states[own]] + codes[own]
+            last, first = np.zeros(len(taken), dtype=np.int64), np.zeros(size, dtype=np.int64)
+            last[at], first[offsets[left]] = states[own], left
+            clash = np.zeros(n, dtype=bool)
+            clash[states[own[taken[at] | (last[at] != states[own])]]] = True
+            clash[left[begun[offsets[left]] | (first[offsets[left]] != left)]] = True
+            taken[at[~clash[states[own]]]] = True
+            begun[offsets[left[~clash[left]]]] = True
+            left, own = left[clash[left]], own[clash[states[own]]]
+            more = len(left) + len(own)
+            taken, begun, size = np.pad(taken, (0, more)), np.pad(begun, (0, more)), size + more
+    return offsets
+
+
 class CrossParser:
     """Counts the phrases that documents need in each language."""
 
@@ -73,25 +105,35 @@ class CrossParser:
 
     def __init__(self, texts: dict[str, str]) -> None:
         self.languages = sorted(texts)
-        letters = sorted({c for t in texts.values() for c in t.lower() if c.isalpha()})[:250]
-        self._class = np.full(0x110000, _SPACE, dtype=np.uint8)
+        letters = sorted({c for t in texts.values() for c in t.lower() if c.isalpha()})
+        width = len(letters) + 2
+        self._class = np.full(0x110000, _SPACE, dtype=np.min_scalar_type(width))
         self._class[[c for c in range(0x110000) if chr(c).isalpha()]] = _UNKNOWN
-        self._class[[ord(c) for c in letters]] = range(2, len(letters) + 2)
-        self._width = len(letters) + 2
-        tables, self._starts, self._bits, size = [], [], [], 0
-        for language in self.languages:
+        self._class[[ord(c) for c in letters]] = range(2, width)
+        # A state is named by its offset: its transition on a code is at the sum of both, if that place has its name.
+        owners, targets, self._starts, self._bits, size = [], [], [], [], 0
+        self._again = np.zeros((len(texts), width), dtype=np.int32)  # where a new phrase that begins with a code leads
+        for language, again in zip(self.languages, self._again, strict=True):
             codes = self._codes(texts[language])
             automaton = suffix_automaton(codes.tolist())
             between = len(automaton)  # the state before a phrase, and after a character that the language lacks
-            table = np.full((between + 1, self._width), -1, dtype=np.int32)
-            for state, step in enumerate(automaton):
-                table[state, list(step)] = list(step.values())
-            again = np.where(table[0] >= 0, table[0], between) + size | _CUT
-            tables.append(np.where(table >= 0, table + size, again))
-            self._starts.append(size + between)
+            state = np.repeat(np.arange(between), [len(step) for step in automaton])
+            code = np.array([c for step in automaton for c in step], dtype=np.int64)
+            target = np.array([t for step in automaton for t in step.values()], dtype=np.int64)
+            offsets = packed(state, code, between + 1)
+            names = offsets + size
+            owner = np.full(int(offsets.max()) + width, -1, dtype=np.int32)
+            next_ = np.zeros(len(owner), dtype=np.int32)
+            owner[offsets[state] + code], next_[offsets[state] + code] = names[state], names[target]
+            again[:] = names[between] | _CUT
+            again[code[state == 0]] = names[target[state == 0]] | _CUT
+            owners.append(owner)
+            targets.append(next_)
+            self._starts.append(int(names[between]))
             self._bits.append(math.log2(len(codes) + 2))
-            size += len(table)
-        self._next = np.concatenate(tables).ravel() if tables else np.zeros(0, dtype=np.int32)
+            size += len(owner)
+        self._owner = np.concatenate([np.zeros(0, dtype=np.int32), *owners])
+        self._next = np.concatenate([np.zeros(0, dtype=np.int32), *targets])
 
     def _codes(self, text: str) -> np.ndarray:
         """Character classes of a text, with runs of non-letters as one space."""
@@ -113,7 +155,9 @@ class CrossParser:
         phrases = np.zeros(state.shape, dtype=np.int32)
         active = np.searchsorted(-size, -np.arange(size[0] if len(size) else 0), side="left")
         for t, n in enumerate(active):
-            move = self._next[state[:, :n] * self._width + codes[begin[:n] + t]]
+            code = codes[begin[:n] + t]
+            at = state[:, :n] + code
+            move = np.where(self._owner[at] == state[:, :n], self._next[at], self._again[:, code])
             phrases[:, :n] += move >> 30
             state[:, :n] = move & _MASK
         total = np.stack([np.bincount(owner, weights=p, minlength=len(documents)) for p in phrases], axis=1)

@@ -33,6 +33,22 @@ def test_phrases_against_substring_search():
     assert np.allclose(bits * [len(t) for t in texts] / parser._bits[0], want)
 
 
+def test_languages_with_large_alphabets():
+    # Made-up languages: words of two letters from 400 Han characters or Hangul syllables, with other words in each.
+    rng = random.Random(4)
+    words = {name: [chr(first + rng.randrange(400)) + chr(first + rng.randrange(400)) for _ in range(300)]
+             for name, first in (("han1", 0x4E00), ("han2", 0x4E00), ("hangul1", 0xAC00), ("hangul2", 0xAC00))}
+    text = {name: lambda n, own=own: "".join(rng.choice(own) for _ in range(n)) for name, own in words.items()}
+    parser = CrossParser({name: make(3000) for name, make in text.items()})
+    wanted = [name for name in text for _ in range(20)]
+    documents = [text[name](30) for name in wanted]
+    assert parser.predict(documents)[0] == wanted
+    reference = text["han1"](900)
+    parser = CrossParser({"x": reference})
+    bits = parser.costs([parser._codes(d) for d in documents])[:, 0]
+    assert np.allclose(bits * [len(d) for d in documents] / parser._bits[0], [phrases(d, reference, 1024) for d in documents])
+
+
 def test_odd_texts(spark):
     parser = CrossParser({"en": "the cat and the dog " * 9, "de": "der hund und die katze " * 9})
     texts = [None, "", " 12 *** \n", "The CAT, and", "Die Katze", "漢字", "und " * 90_000]
