@@ -2,12 +2,15 @@
 
 Each source gets a target number of words: its weight's share of all words,
 but at most a few times what it holds; what it cannot fill goes to the others.
-Documents are dealt into shards of about equal size. In every shard, blocks of
-equally many words are allotted by Sainte-Laguë quotients: the j-th block of a
-source has the quotient ``target / (2j - 1)``, and blocks are given in falling
-order of quotient until one is worth less than half a block. A source's quota
-is taken from its documents in an order that a seed fixes, starting again from
-the first when they are used up.
+Documents are dealt into shards of about equal size. Blocks of equally many
+words are allotted by Sainte-Laguë quotients: the j-th block of a source has the
+quotient ``target / (2j - 1)``, and blocks are given in falling order of quotient
+until one is worth less than half a block. This is done for the shards up to
+each one together, so that what rounding leaves over in a shard counts in the
+next, and a source's words are within a block of its target however many shards
+there are. Where a source is used as often as allowed, its last block may be a
+part of one. A shard's quota is taken from the source's documents in an order
+that a seed fixes, starting again from the first when they are used up.
 """
 
 from __future__ import annotations
@@ -116,13 +119,22 @@ class SourceMix:
         )
         cells = steps.groupBy("source", "shard").agg(F.sum("words").alias("held"))
         t = self.targets.withColumnRenamed("source", "of")
-        share = F.col("target") * F.col("held") / F.col("source_size")
-        blocks = F.least(F.floor(share / o.block_words + 0.5), F.floor(F.col("held") * o.max_repeats / o.block_words))
-        quotas = cells.join(t, F.col("source").eqNullSafe(F.col("of"))).select(
+        most = F.lit(o.max_repeats)
+        upto = Window.partitionBy("source").orderBy("shard")
+        so_far = upto.rowsBetween(Window.unboundedPreceding, 0)
+        cells = cells.join(t, F.col("source").eqNullSafe(F.col("of"))).withColumn("reached", F.sum("held").over(so_far))
+        share = F.col("target") * F.col("reached") / F.col("source_size")
+        full = F.col("target") >= F.col("source_size") * most
+        due = F.when(full, F.col("reached") * most).otherwise(F.floor(share / o.block_words + 0.5) * o.block_words)
+        # No shard gives more than all its words as often as allowed; what it lacks is due from the next.
+        lacking = F.least(F.lit(0), F.min(F.col("due") - F.col("reached") * most).over(so_far))
+        cells = cells.withColumn("due", due).withColumn("given", F.col("reached") * most + lacking)
+        quota = F.col("given") - F.lag("given", 1, 0).over(upto)
+        quotas = cells.withColumn("quota", quota).select(
             F.col("source").alias("of"),
             F.col("shard").alias("in"),
-            F.floor(blocks * o.block_words / F.col("held")).alias("passes"),
-            (blocks * o.block_words % F.col("held")).alias("part"),
+            F.floor(F.col("quota") / F.col("held")).alias("passes"),
+            (F.col("quota") % F.col("held")).alias("part"),
         )
         order = Window.partitionBy("source", "shard").orderBy("place", "size")
         end = F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0))

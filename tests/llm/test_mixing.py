@@ -61,6 +61,20 @@ def test_targets_and_taken_words(docs, shard_words):
     assert sorted(map(str, got)) == sorted(map(str, again.collect()))
 
 
+def test_small_sources_reach_their_targets_over_many_shards(spark):
+    # Short texts, about one to a shard: "full" is used as often as allowed, "some" less often; "one" is a single word.
+    rows = [(i, "w " * 400, "big") for i in range(300)] + [(1000 + i, "w " * (i % 5 + 1), "full") for i in range(60)]
+    rows += [(2000 + i, "w " * 7, "some") for i in range(200)] + [(3000, "w", "one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weight = F.when(F.col("source") == "some", 0.02).otherwise(1.0)
+    taken = SourceMix(docs, weight, MixOptions(shard_words=1000)).taken()
+    got = {r.source: r for r in taken.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()}
+    assert (got["full"].taken, got["one"].taken) == (3 * 180, 3)
+    assert 1400 < got["some"].target < 3 * 1400
+    assert all(abs(r.taken - r.target) <= 16 for r in got.values())
+    assert taken.where("taken > 3 * size").count() == 0
+
+
 def test_mixed_documents_hold_the_taken_words(docs):
     mix = SourceMix(docs, cycled_weights(5, 2, 1))
     out = mix.documents()
