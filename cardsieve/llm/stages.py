@@ -10,7 +10,7 @@ from cardsieve.llm.lines import repeated_lines, without_lines
 from cardsieve.llm.mixing import SourceMix, cycled_weights
 from cardsieve.llm.queries import byte_pair_codec, token_digests
 from cardsieve.llm.simhash import near_duplicates
-from cardsieve.session import bound_text_batches
+from cardsieve.session import bound_text_batches, stored
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,9 +36,13 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each group of near duplicates, that with the smallest id; null comes last."""
+    # Ids may be null or repeated, so a number tells the rows apart; it is stored because another read could number them anew.
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("n")), "numbered")
+    key = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("id"), "n")
+    found = near_duplicates(rows.select(key.alias("doc_id"), F.col("row.text").alias("text")))
+    first = found.where("doc_id.n = component_id.n").select("doc_id.n")
+    return rows.join(first, "n", "left_semi").select("row.*")
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
