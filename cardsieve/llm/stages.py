@@ -14,11 +14,17 @@ from cardsieve.session import bound_text_batches, stored
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with text in a language, which ``lang`` then names; those without a letter go."""
+    """Documents with text in a language, which ``lang`` then names; those without a letter go.
+
+    If no document is labelled, there is nothing to learn from, and ``lang`` stays as it is.
+    """
     bound_text_batches(spark)
     parser = CrossParser(labelled_sample(docs))
-    found = docs.select(F.struct("*").alias("row"), language_of(F.col("text"), parser)["lang"].alias("found"))
-    kept = found.where(F.col("found") != UNDETERMINED)
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    if not parser.languages:
+        return docs.where(has_letter)
+    found = docs.select(F.struct("*").alias("row"), language_of(F.col("text"), parser)["lang"].alias("found"), has_letter.alias("has_letter"))
+    kept = found.where((F.col("found") != UNDETERMINED) | F.col("has_letter"))  # documents may be labelled as undetermined
     return kept.select(F.col("row").withField("lang", F.col("found")).alias("row")).select("row.*")
 
 

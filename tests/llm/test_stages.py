@@ -14,3 +14,12 @@ def test_one_row_of_each_near_duplicate_group(spark):
     out = stages.without_near_duplicates(spark, docs, "")
     assert out.columns == docs.columns
     assert sorted((r.text, r.doc_id) for r in out.collect()) == list(zip(texts, (None, None, 3, 4)))
+
+
+def test_texts_stay_when_no_language_is_known(spark):
+    docs = documents(spark, [(1, "the cat", None), (2, "漢字", None), (3, "12 !", None), (4, None, None), (5, "", None)])
+    out = stages.with_known_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in out) == [(1, "the cat", None), (2, "漢字", None)]
+    # Texts may be labelled as undetermined, which is then a language like others.
+    docs = documents(spark, [(1, "the cat", "und"), (2, "12", "und")])
+    assert [(r.doc_id, r.lang) for r in stages.with_known_language(spark, docs, "").collect()] == [(1, "und")]
