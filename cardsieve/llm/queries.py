@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from cardsieve.llm.bpe import BytePairCodec, read_ranks
 from cardsieve.llm.exact_search import exact_top
 from cardsieve.llm.language import CrossParser, labelled_sample, language_of
+from cardsieve.llm.lexical import ranked_search
 from cardsieve.llm.lines import repeated_lines
 from cardsieve.llm.mixing import SourceMix, cycled_weights
+from cardsieve.llm.pieces import PieceCodec
 from cardsieve.llm.pii import KINDS, personal_data, spans_text
 from cardsieve.llm.posting_lists import approximate_top
 from cardsieve.llm.simhash import near_duplicates
@@ -90,6 +92,25 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_digests(documents(spark, data_dir), byte_pair_codec())
 
 
+def piece_codec(tokenizer_dir: str | None = None) -> PieceCodec:
+    """The 32k-piece model of ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as model:
+        return PieceCodec(model.read())
+
+
+def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: each text as SentencePiece ids, and decoded from them."""
+    codec = piece_codec()
+    ids = documents(spark, data_dir).select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    both = ids.select("doc_id", "ids", codec.decode(F.col("ids")).alias("decoded"))
+    return both.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """``query_id, rank, vec_id, score``: the 20 largest inner products of every 20th embedding, in steps of 1/64."""
     vectors = usable_vectors(read_table(spark, data_dir, "embeddings"), lambda x: F.floor(x * 64).cast("double"))
@@ -103,6 +124,11 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_top(vectors, vectors.where("vec_id % 20 = 0"))
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``item_id, rank, doc_id, score``: the 50 documents that match the words of each benchmark item best."""
+    return ranked_search(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 URL_RULES = [
     UrlRule("com", "/", "allow"),
     UrlRule("example.com", "/en/", "block"),
