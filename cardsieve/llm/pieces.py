@@ -11,9 +11,10 @@ encoding, so a position that failed once has failed for good; one bit remembers
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -93,15 +94,29 @@ class Backtracker:
             else:
                 j += 1
 
-    def encode(self, text: str) -> tuple[int, ...]:
+    def encode(self, text: str) -> list[int]:
         """The ids of ``text``; an unknown character gives the ids of its bytes."""
+        length = self.length
+        starts = {end + 1 - length[piece]: piece for end, piece in self.longest.iter_long(text)}
+        pieces = list(starts.values())
+        if all(map(self.keep_apart, pieces, pieces[1:])) and sum(map(length.__getitem__, pieces)) == len(text):
+            return pieces
+        return self._backtrack(text, starts)
+
+    def _longest_at(self, text: str, at: int) -> int:
+        end, piece = next(self.longest.iter_long(text, at), (-1, _UNKNOWN))
+        return piece if end + 1 - self.length[piece] == at else _UNKNOWN
+
+    def _backtrack(self, text: str, starts: dict[int, int]) -> list[int]:
+        """``starts`` has the longest piece at some positions already."""
         n, length, shorter, keep_apart = len(text), self.length, self.shorter, self.keep_apart
-        starts = [_UNKNOWN] * n
-        for end, piece in self.longest.iter(text):
-            starts[end + 1 - length[piece]] = piece  # ends rise, so the longest piece of a start comes last
         failed = bytearray(n // 8 + 1)
-        out, at, piece = [], 0, starts[0] if n else -1
+        out, at, piece = [], 0, None
         while at < n:
+            if piece is None:
+                piece = starts.get(at)
+                if piece is None:
+                    piece = starts[at] = self._longest_at(text, at)
             while piece >= 0:
                 end = at + length[piece]
                 if not failed[end >> 3] >> (end & 7) & 1 and (not out or keep_apart(out[-1], piece)):
@@ -109,21 +124,20 @@ class Backtracker:
                 piece = shorter[piece]
             if piece >= 0:
                 out.append(piece)
-                at = end
-                piece = starts[at] if at < n else -1
+                at, piece = end, None
             else:
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = out.pop()
                 at -= length[piece]
                 piece = shorter[piece]
-        return self._with_bytes(out, text) if _UNKNOWN in out else tuple(out)
+        return self._with_bytes(out, text) if _UNKNOWN in out else out
 
-    def _with_bytes(self, pieces: list[int], text: str) -> tuple[int, ...]:
+    def _with_bytes(self, pieces: list[int], text: str) -> list[int]:
         out, at = [], 0
         for piece in pieces:
             out += [self.bytes[b] for b in text[at].encode()] if piece == _UNKNOWN else [piece]
             at += self.length[piece]
-        return tuple(out)
+        return out
 
 
 def unreachable_pieces(processor: sentencepiece.SentencePieceProcessor) -> frozenset[int]:
@@ -136,11 +150,26 @@ def unreachable_pieces(processor: sentencepiece.SentencePieceProcessor) -> froze
     return frozenset(i for i in tracker.pieces.values() if tracker.merges(i)[1][-1] != tracker.text[i])
 
 
+class KnownWords(dict):
+    """The ids of words as bytes; a new word is encoded when it is looked up."""
+
+    #: Words that are remembered at most; then the memory starts anew.
+    MOST = 1 << 19
+
+    def __init__(self, tracker: Backtracker) -> None:
+        super().__init__()
+        self._encode = tracker.encode
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.MOST:
+            self.clear()
+        ids = self[word] = array("i", self._encode(word)).tobytes()
+        return ids
+
+
 class PieceCodec:
     """Encodes and decodes texts with a serialised SentencePiece BPE model that falls back to bytes."""
 
-    #: Words whose ids are remembered at most; then the memory starts anew.
-    REMEMBERED = 1 << 18
     #: Words of one text held at once.
     AT_ONCE = 1 << 17
 
@@ -151,7 +180,8 @@ class PieceCodec:
     def encoder(self) -> Callable[[str], np.ndarray]:
         """A function from a text to its ids, without begin and end ids."""
         processor = sentencepiece.SentencePieceProcessor(model_proto=self._model)
-        tracker, known = Backtracker(processor, self._unreachable), {}
+        tracker = Backtracker(processor, self._unreachable)
+        ids_of = KnownWords(tracker).__getitem__
         # Where no piece goes on with a blank, nothing is merged across the start of a word's blanks.
         apart = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in tracker.pieces)
         words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else r"(?s).+")
@@ -160,13 +190,8 @@ class PieceCodec:
             text, out = processor.normalize(text), []
             found = map(re.Match.group, words.finditer(text)) if len(text) > self.AT_ONCE else iter(words.findall(text))
             while some := list(islice(found, self.AT_ONCE)):
-                if new := set(some).difference(known):
-                    if len(known) > self.REMEMBERED:
-                        known.clear()
-                        new = set(some)
-                    known.update((word, tracker.encode(word)) for word in new)
-                out.append(np.fromiter(chain.from_iterable(map(known.__getitem__, some)), dtype=np.int32))
-            return np.concatenate(out) if out else np.zeros(0, dtype=np.int32)
+                out.append(b"".join(map(ids_of, some)))
+            return np.frombuffer(b"".join(out), dtype=np.int32)
 
         return encode
 
@@ -191,6 +216,8 @@ class PieceCodec:
         def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             processor = sentencepiece.SentencePieceProcessor(model_proto=model)
             for batch in batches:
-                yield pa.array((None if (row := r.as_py()) is None else processor.decode(row) for r in batch), pa.string())
+                ids, ends, known = batch.values.to_numpy(), batch.offsets.to_numpy(), batch.is_valid().to_pylist()
+                rows = (processor.decode(ids[a:b].tolist()) if ok else None for a, b, ok in zip(ends, ends[1:], known))
+                yield pa.array(rows, pa.string())
 
         return text(ids)
