@@ -173,6 +173,16 @@ def _may_match(g: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, match: Li
     return (np.minimum(size[a], size[b]) >= need) & (most >= need) & (both - differ >= 2 * need), differ
 
 
+def _leading(g: dict[str, np.ndarray], match: LineMatch) -> np.ndarray:
+    """The rows whose token is rare enough in its set for a match with a set of the same size or more.
+
+    Two sets that match meet at their rarest common token, and there the smaller
+    one is such a row. A passage that many longer lines share has none.
+    """
+    size, place = g["extent"] >> 32, g["extent"] & 0xFFFFFFFF
+    return size - place >= match.overlap(2 * size)
+
+
 _SHARED = "token long, doc_id long, line_no long, extent long, summary long, several boolean, doc_b long, line_b long"
 
 
@@ -186,7 +196,9 @@ def _shared(postings: DataFrame, match: LineMatch) -> DataFrame:
     def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for g in _groups(batches):
             same = g["token"][1:] == g["token"][:-1]
-            keep = np.append(same, False) | np.append(False, same)
+            leading = g["token"][_leading(g, match)]
+            at = np.minimum(np.searchsorted(leading, g["token"]), max(len(leading) - 1, 0))
+            keep = (np.append(same, False) | np.append(False, same)) & (leading[at] == g["token"] if len(leading) else False)
             g = {n: v[keep] for n, v in g.items()}
             rows = np.arange(len(g["token"]))
             first = np.searchsorted(g["token"], g["token"])
@@ -211,14 +223,19 @@ def _all_pairs(shared: DataFrame, match: LineMatch) -> DataFrame:
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for g in _groups(batches):
-            first = np.searchsorted(g["token"], g["token"])
-            later = np.flatnonzero(g["open"])
-            for k in range(int((later - first[later]).max(initial=0))):
-                later = later[first[later] + k < later]
-                ok, _ = _may_match(g, later, first[later] + k, match)
-                a, b = later[ok], first[later[ok]] + k
-                columns = [g["doc_id"][a], g["line_no"][a], g["doc_id"][b], g["line_no"][b]]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["doc_id", "line_no", "doc_b", "line_b"])
+            first, leading = np.searchsorted(g["token"], g["token"]), _leading(g, match)
+            every = np.arange(len(leading))
+            # One of two lines that match leads, so the others need not meet each other.
+            for later, earlier in ((g["open"] & leading, every), (g["open"] & ~leading, every[leading])):
+                later = np.flatnonzero(later)
+                nth, end = np.searchsorted(earlier, first[later]), np.searchsorted(earlier, later)
+                while len(later := later[left := nth < end]):
+                    nth, end = nth[left], end[left]
+                    ok, _ = _may_match(g, later, earlier[nth], match)
+                    a, b = later[ok], earlier[nth[ok]]
+                    columns = [g["doc_id"][a], g["line_no"][a], g["doc_id"][b], g["line_no"][b]]
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["doc_id", "line_no", "doc_b", "line_b"])
+                    nth = nth + 1
 
     dealt = shared.repartition("token").sortWithinPartitions("token", "doc_id", "line_no")
     return dealt.mapInArrow(pair, "doc_id long, line_no long, doc_b long, line_b long").distinct()

@@ -57,6 +57,19 @@ def test_equals_comparing_all_lines(spark, heads, monkeypatch):
     assert got == want and sum(map(len, want.values())) > 60
 
 
+def test_a_passage_in_every_line_makes_no_pairs(spark):
+    passage = " ".join(f"p{k}" for k in range(34))
+    rows = [(i, " ".join(f"d{i}x{k}" for k in range(9)) + " " + passage) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    match = module.LineMatch()
+    rarity = module.shingle_rarity(docs, 5)
+    lines = module._line_table(docs, match, rarity).select("doc_id", "line_no", "size", "summary", module.F.posexplode("rare").alias("place", "token"))
+    extent = module.F.shiftleft("size", 32) + module.F.col("place")
+    shared = module._shared(lines.select("token", "doc_id", "line_no", extent.alias("extent"), "summary"), match)
+    assert shared.count() < 100
+    assert repeated_lines(docs).collect() == []
+
+
 def test_text_without_lines(spark):
     rows = [("a\nb\n\nc\n", [1, 3]), ("a", [0]), ("a\nb", []), ("a\nb", None), (None, None)]
     docs = spark.createDataFrame(rows, "t string, r array<int>")
