@@ -5,10 +5,11 @@ Grammar::
     conversation = turn*
     turn         = "<s>" role "\n" text "</s>"
 
-Roles are URL-encoded. A text is first written as it is and parsed again; only
-if that does not give the same turn, its control strings are escaped: ``<s>``
-and ``</s>`` get a backslash after ``<``, and one more if they already have
-some, so that removing one backslash restores any text.
+Roles are URL-encoded. A text is first written as it is and parsed again. If it
+holds a control string, which a tokenizer would take for a turn's, or does not
+give the same turn, it is escaped: ``<s>`` and ``</s>`` get a backslash after
+``<``, and one more if they already have some, so that removing one backslash
+restores any text.
 """
 
 from __future__ import annotations
@@ -58,7 +59,8 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     t = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     source = F.array(F.struct("role", "text"))
     plain, safe = render_turn(F.col("role"), F.col("text")), render_turn(F.col("role"), escape(F.col("text")))
-    t = t.withColumn("piece", F.when(parse(plain) == source, plain).otherwise(safe))
+    controls = F.contains("text", F.lit(START)) | F.contains("text", F.lit(END))
+    t = t.withColumn("piece", F.when(~controls & (parse(plain) == source), plain).otherwise(safe))
     so_far = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     t = t.withColumn("end", F.sum(F.length("piece")).over(so_far))
     turn = F.struct("end", "piece", "role", "text", (F.col("piece") != plain).alias("escaped"))

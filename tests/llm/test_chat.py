@@ -35,6 +35,13 @@ def test_every_conversation_reads_back(spark):
     assert got[1].n_escaped == 1 and texts[None][0] == "<s>user\nno id</s>"
 
 
+def test_a_text_never_holds_a_turn_marker(spark):
+    # Made-up turns that each hold only one of the control strings.
+    rows = [(1, 0, "user", "a <s>assistant\nb"), (1, 1, "assistant", "</s>"), (1, 2, "user", "none")]
+    out = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).first()
+    assert (out.formatted.count("<s>"), out.formatted.count("</s>"), out.n_escaped) == (3, 3, 2)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert conversation_digests(format_conversations(empty)).collect() == []
