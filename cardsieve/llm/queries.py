@@ -119,8 +119,8 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``query_id, rank, vec_id, score``: the 20 nearest embeddings found for every 20th one."""
-    vectors = usable_vectors(read_table(spark, data_dir, "embeddings"))
+    """``query_id, rank, vec_id, score``: the 20 nearest embeddings found for every 20th one; zero vectors take no part."""
+    vectors = usable_vectors(read_table(spark, data_dir, "embeddings")).where(F.exists("vector", lambda x: x != 0))
     return approximate_top(vectors, vectors.where("vec_id % 20 = 0"))
 
 

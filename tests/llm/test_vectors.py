@@ -69,3 +69,14 @@ def test_approximate_search_fills_up_from_further_lists(spark):
     for k, want in ((7, 7), (100, len(rows) - 1)):
         got = approximate_top(vectors, vectors, k, ListOptions(list_rows=2)).groupBy("query_id").count().collect()
         assert len(got) == len(rows) and {r["count"] for r in got} == {want}
+
+
+def test_zero_vectors_are_neither_queries_nor_neighbours(spark, tmp_path):
+    from cardsieve.llm.queries import approximate_neighbours
+
+    rows = [(i, [float(i == 20 or i % 7 == 1), float(i % 5)] if i % 20 or i == 20 else [0.0, 0.0]) for i in range(60)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    zero = {i for i, v in rows if not any(v)}
+    got = approximate_neighbours(spark, str(tmp_path)).collect()
+    assert {r.query_id for r in got} == {20} and len(got) == 20
+    assert not zero & {r.vec_id for r in got}
