@@ -191,9 +191,9 @@ class CrossParser:
 def labelled_sample(docs: DataFrame, bounds: SampleBounds = SampleBounds()) -> dict[str, str]:
     """Text per language from a bounded choice of ``doc_id, text, lang``, the same for the same rows.
 
-    Rows without a language, an id or a text are not used.
+    Rows without a language, an id or a letter in the text are not used.
     """
-    known = docs.where("lang is not null and doc_id is not null")
+    known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = known.select("doc_id", "lang").withColumn("nth", F.row_number().over(order)).where(
         F.col("nth") <= bounds.documents
@@ -203,7 +203,7 @@ def labelled_sample(docs: DataFrame, bounds: SampleBounds = SampleBounds()) -> d
         "lang", "doc_id", F.left("text", F.lit(bounds.document_chars)).alias("text")
     )
     out: dict[str, str] = {}
-    for r in sorted(texts.where("text is not null").collect(), key=lambda r: (r.lang, r.doc_id, r.text)):
+    for r in sorted(texts.collect(), key=lambda r: (r.lang, r.doc_id, r.text)):
         out[r.lang] = (out.get(r.lang, "") + " " + r.text)[: bounds.language_chars]
     return out
 

@@ -144,21 +144,28 @@ class SourceMix:
         # The step that holds the quota's last word; with no part to take, the first step, of which nothing is taken.
         left = F.col("part") - (F.col("end") - F.col("words"))
         inside = (left >= 0) & ((F.col("end") > F.col("part")))
-        return last.where(inside).select(
+        edges = last.where(inside).select(
             "of", "in", "passes", F.col("place").alias("edge"), F.col("size").alias("edge_size"),
             F.ceil(left / F.col("rows")).alias("edge_words"),
         )
+        # Whole documents: what a source's partial uses come to over its shards is rounded, not each on its own.
+        use = F.col("edge_words") / F.col("edge_size")
+        uses = F.sum(use).over(Window.partitionBy("of").orderBy("in").rowsBetween(Window.unboundedPreceding, 0))
+        return edges.withColumn("edge_whole", F.floor(uses + 0.5) > F.floor(uses - use + 0.5))
 
     def _with_taken(self, placed: DataFrame) -> DataFrame:
-        """Add ``passes`` (whole uses of the document) and ``part`` (words of one more, partial use)."""
+        """Add ``passes`` (whole uses of the document), ``part`` (words of one more, partial use) and its rounding ``more``."""
         q = self._quotas
         here = placed.withColumn("shard", self._shard())
         joined = here.join(q, here["source"].eqNullSafe(q["of"]) & (here["shard"] == q["in"]), "left")
         at, edge = F.struct("place", "size"), F.struct(F.col("edge"), F.col("edge_size"))
         extra = F.when(at < edge, F.col("size")).when(at == edge, F.least("size", "edge_words")).otherwise(0)
         used = F.col("size") > 0
-        return joined.withColumn("passes", F.when(used, F.coalesce("passes", F.lit(0))).otherwise(0)).withColumn(
-            "part", F.when(used, F.coalesce(extra, F.lit(0))).otherwise(0)
+        more = used & F.coalesce((at < edge) | ((at == edge) & F.col("edge_whole")), F.lit(False))
+        return (
+            joined.withColumn("passes", F.when(used, F.coalesce("passes", F.lit(0))).otherwise(0))
+            .withColumn("part", F.when(used, F.coalesce(extra, F.lit(0))).otherwise(0))
+            .withColumn("more", more.cast("int"))
         )
 
     def taken(self) -> DataFrame:
@@ -171,18 +178,9 @@ class SourceMix:
     def documents(self) -> DataFrame:
         """The mixed rows, with the columns of the documents.
 
-        A document appears once for each whole use, and once more with its
-        first words for a partial one.
+        A document appears once for each use. Texts stay whole, so a source's
+        words differ from those taken by about a document.
         """
-        rows = self._with_taken(self._placed(self._docs)).select("row", "size", "passes", "part")
-        uses = F.concat(
-            F.array_repeat(F.col("size"), F.col("passes").cast("int")),
-            F.when(F.col("part") > 0, F.array(F.col("part").cast("long"))).otherwise(F.array().cast("array<long>")),
-        )
-        text = F.col("row").getField(self._text)
-        # Pieces of a word with the space before it join to the text again.
-        pieces = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-        first = F.array_join(F.slice(pieces, F.lit(1), F.col("words").cast("int")), "")
-        cut = F.when(F.col("words") >= F.col("size"), text).otherwise(first)
-        used = rows.select("row", "size", F.explode(uses).alias("words"))
-        return used.select(F.col("row").withField(self._text, cut).alias("row")).select("row.*")
+        rows = self._with_taken(self._placed(self._docs))
+        uses = F.array_repeat("row", (F.col("passes") + F.col("more")).cast("int"))
+        return rows.select(F.explode(uses).alias("row")).select("row.*")

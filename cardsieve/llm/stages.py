@@ -28,23 +28,31 @@ def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return kept.select(F.col("row").withField("lang", F.col("found")).alias("row")).select("row.*")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``row, n``: ids may be null or repeated, so a number tells the rows apart.
+
+    The rows are stored because another read could number them anew.
+    """
+    return stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("n")), "numbered")
+
+
 def _counted(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars`` as the length of the text that is left."""
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document, without the lines that match an earlier line of any document."""
-    removed = repeated_lines(docs).select(F.col("doc_id").alias("of"), "removed")
-    rows = docs.select(F.struct("*").alias("row")).join(removed, F.col("row.doc_id") == F.col("of"), "left")
+    """Every row, without the lines that match an earlier line of any row; a null text stays null."""
+    rows = _numbered(docs)
+    removed = repeated_lines(rows.select(F.col("n").alias("doc_id"), "row.text")).withColumnRenamed("doc_id", "n")
+    rows = rows.join(removed, "n", "left")
     text = without_lines(F.col("row.text"), F.col("removed"))
     return _counted(rows.select(F.col("row").withField("text", text).alias("row")).select("row.*"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group of near duplicates, that with the smallest id; null comes last."""
-    # Ids may be null or repeated, so a number tells the rows apart; it is stored because another read could number them anew.
-    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("n")), "numbered")
+    rows = _numbered(docs)
     key = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("id"), "n")
     found = near_duplicates(rows.select(key.alias("doc_id"), F.col("row.text").alias("text")))
     first = found.where("doc_id.n = component_id.n").select("doc_id.n")
@@ -52,11 +60,14 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' sources at weights 5, 2 and 1 in turn; a document used more than once has as many rows."""
+    """The documents' sources at weights 5, 2 and 1 in turn; a document used more than once has as many rows.
+
+    Texts stay whole. Those without a word are never taken.
+    """
     return _counted(SourceMix(docs, cycled_weights(5, 2, 1)).documents())
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token counts and digests of every row."""
+    """Token counts and digests of every row; a null text counts as empty."""
     bound_text_batches(spark)
     return token_digests(docs, byte_pair_codec())

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,18 +76,28 @@ def test_small_sources_reach_their_targets_over_many_shards(spark):
     assert taken.where("taken > 3 * size").count() == 0
 
 
-def test_mixed_documents_hold_the_taken_words(docs):
+def test_mixed_documents_are_whole_and_hold_about_the_taken_words(docs):
     mix = SourceMix(docs, cycled_weights(5, 2, 1))
     out = mix.documents()
     assert out.columns == docs.columns
-    taken = {}
+    taken, words, originals = Counter(), Counter(), {r[0]: r[1] for r in rows_of()}
     for r in mix.taken().collect():
-        taken[r.id] = taken.get(r.id, 0) + r.taken
-    words, originals = {}, {r[0]: r[1] for r in rows_of()}
+        taken[r.source] += r.taken
     for r in out.collect():
-        assert originals[r.doc_id].startswith(r.text) and r.text
-        words[r.doc_id] = words.get(r.doc_id, 0) + len(WORD.findall(r.text))
-    assert words == {k: v for k, v in taken.items() if v}
+        assert originals[r.doc_id] == r.text and WORD.search(r.text)
+        words[r.source] += len(WORD.findall(r.text))
+    assert all(abs(words[s] - n) <= 37 for s, n in taken.items())  # no text has more words
+
+
+def test_whole_documents_reach_the_target_over_many_shards(spark):
+    # One document of the small source to a shard, of which less than half is due each time.
+    rows = [(i, "w " * 300, "big") for i in range(900)] + [(1000 + i, "w " * 200, "small") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = SourceMix(docs, F.when(F.col("source") == "small", 0.03).otherwise(1.0), MixOptions(shard_words=3000))
+    due = {r.source: r.target for r in mix.targets.collect()}
+    got = Counter(r.source for r in mix.documents().collect())
+    assert 5000 < due["small"] < 10_000 and abs(200 * got["small"] - due["small"]) <= 400
+    assert abs(300 * got["big"] - due["big"]) <= 600
 
 
 def test_empty_table(spark):
