@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import base64
 import struct
+from array import array
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -84,7 +85,8 @@ class BytePairCodec:
     def encoder(self):
         """A function from a text to its ids."""
         processor = sentencepiece.SentencePieceProcessor(model_proto=self._model)
-        whole = {token: (rank,) for rank, token in enumerate(self._vocabulary)}
+        # Ids are remembered as bytes, which take a third of the memory of tuples.
+        whole = {token: array("i", [rank]).tobytes() for rank, token in enumerate(self._vocabulary)}
         split, known = regex.compile(SPLIT), {}
 
         def encode(text: str) -> np.ndarray:
@@ -98,9 +100,10 @@ class BytePairCodec:
                     as_bytes = [p.encode("utf-8", "replace") for p in new]
                     # A part that is itself a token stays whole, even where no merges lead to it.
                     merged = processor.encode(as_characters(as_bytes), num_threads=1)
-                    known.update((p, whole.get(b) or tuple(i - 1 for i in m)) for p, b, m in zip(new, as_bytes, merged, strict=True))
-                out.append(np.fromiter(chain.from_iterable(map(known.__getitem__, some)), dtype=np.int32))
-            return np.concatenate(out) if out else np.zeros(0, dtype=np.int32)
+                    ids = (whole.get(b) or array("i", [i - 1 for i in m]).tobytes() for b, m in zip(as_bytes, merged, strict=True))
+                    known.update(zip(new, ids, strict=True))
+                out.append(b"".join(map(known.__getitem__, some)))
+            return np.frombuffer(b"".join(out), dtype=np.int32)
 
         return encode
 
