@@ -159,3 +159,36 @@ select vals.txnId, fitted.indicator,
   cast(case when fitted.level is null then vals.v is null else coalesce(vals.v = fitted.level, false) end as int) as value
 from vals join fitted on vals.source_column = fitted.source_column
 """
+
+
+def _extracted_sql() -> str:
+    from cardsieve.operators.features import CYCLICAL_COLUMNS
+
+    def rows(source: str, columns: dict[str, str]) -> list[str]:
+        return [f"select txnId, '{c}' as feature, cast({x} as double) as num, null as text from {source}" for c, x in columns.items()]
+
+    digits = {c: f"try_cast({_norm(c)} as int)" for c in ("posEntryMode", "posConditionCode", "cardCVV", "enteredCVV")}
+    plain = {c: c for c in ("creditLimit", "availableMoney", "transactionAmount", "currentBalance")}
+    flags = {c: f"cast({c} as int)" for c in ("cardPresent", "expirationDateKeyInFrame", "isFraud")}
+    dates = {c: f"{c} - date '1970-01-01'" for c in ("accountOpenDate", "dateOfLastAddressChange", "currentExpDate")}
+    parts = rows("cleaned", digits | plain | flags | {"transactionDateTime": "epoch(t)"})
+    parts += rows(f"({CARD_DATES_SQL})", dates)
+    parts += rows(f"({CVV_MATCH_SQL})", {"enteredCVVMatch": "cast(enteredCVVMatch as int)"})
+    parts += rows(f"({CYCLICAL_TIME_FEATURES_SQL})", {c: c for c in CYCLICAL_COLUMNS})
+    parts += [f"select txnId, indicator, cast(value as double), null from ({ONE_HOT_INDICATORS_SQL})"]
+    parts += [
+        f"select txnId, '{c}', null, {_norm(c)} from cleaned where '{c}' in (select column_name from high)" for c in _TEXT_AFTER_TYPING
+    ]
+    high = f"high as (select column_name from ({CATEGORICAL_COLUMNS_SQL}) where category = 'high')"
+    return _CLEANED + f", {high}\n" + "\nunion all\n".join(parts)
+
+
+EXTRACTED_FEATURES_SQL = _extracted_sql()
+
+MODEL_MATRIX_SQL = f"""
+select f.txnId, f.feature, f.num as value, cast(l.label as int) as label
+from ({EXTRACTED_FEATURES_SQL}) f
+join (select txnId, max(coalesce(cast(isFraud as int), 0)) as label from card_txns group by txnId) l on l.txnId = f.txnId
+where f.feature not in ('isFraud', 'transactionDateTime', 'merchantName', 'merchantCategoryCode', 'currentExpDate',
+                        'accountOpenDate', 'dateOfLastAddressChange')
+"""

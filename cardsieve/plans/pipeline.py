@@ -26,12 +26,11 @@ def fraud_report_from_feed(spark: SparkSession, feed_root: str, out_dir: str) ->
     cleaned = cleaned_table(raw, clean_dir)
     feat_dir = f"{out_dir}/features"
     if not has_stage_table(spark, f"{feat_dir}/features"):
-        state_path = f"{feat_dir}/feature_state.json"
-        state = (
-            feat.FeatureState.load(spark, state_path) if fs.exists(spark, state_path) else feat.fit_features(cleaned)
-        )
-        if not fs.exists(spark, state_path):
-            state.save(spark, state_path)
+        # As a stage table the state is committed whole, so a stop while it is written leaves nothing to stumble over.
+        if not has_stage_table(spark, f"{feat_dir}/state"):
+            fitted = feat.fit_features(cleaned).to_json()
+            write_stage_table(spark.createDataFrame([(fitted,)], "state string"), f"{feat_dir}/state")
+        state = feat.FeatureState.from_json(read_stage_table(spark, f"{feat_dir}/state").first()["state"])
         write_stage_table(feat.apply_features(cleaned, state), f"{feat_dir}/features")
     wide = read_stage_table(spark, f"{feat_dir}/features")
     report_dir = f"{out_dir}/report"

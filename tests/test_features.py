@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsieve.operators import features as feat
-from cardsieve.operators import profile
+from cardsieve.operators import features_sql, profile
 from cardsieve.operators.cleaning import clean_transactions
 from cardsieve.operators.typing import cvv_match, parse_card_dates
 from cardsieve.plans import features as jobs
+from tests.compare import assert_same
 from tests.rows import records, ts
 
 
@@ -174,3 +175,19 @@ def test_features_without_any_entered_cvv_or_event_time(spark):
         wide = apply_features(cleaned, fit_features(cleaned))
         assert {"enteredCVVMatch", "cos_tdom", "txn_day_of_week"} <= set(wide.columns)
         assert len(wide.collect()) == 3 and not set(missing) - {"transactionDateTime"} & set(wide.columns)
+
+
+@pytest.mark.parametrize("job, sql", [(jobs.extracted_features, features_sql.EXTRACTED_FEATURES_SQL), (jobs.model_matrix, features_sql.MODEL_MATRIX_SQL)])
+def test_feature_values_match_reference_sql(spark, sf_small, job, sql):
+    assert_same(job(spark, sf_small), sql, sf_small, ["card_txns"])
+
+
+def test_every_column_has_one_role(spark, sf_small):
+    rows = jobs.feature_column_roles(spark, sf_small).collect()
+    roles = {r.column_name: r.role for r in rows}
+    assert len(roles) == len(rows)
+    some = {"txnId": "id", "isFraud": "label", "accountNumber": "leakage", "merchantCity": "empty", "acqCountry": "encoded"}
+    some |= {"merchantName": "excluded", "currentExpDate": "excluded", "cardCVV": "feature", "cos_tdom": "feature"}
+    assert {c: roles[c] for c in some} == some
+    features = {r.feature for r in jobs.model_matrix(spark, sf_small).select("feature").distinct().collect()}
+    assert {c for c, role in roles.items() if role == "feature"} == features
