@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.operators import metrics
+from cardsieve.operators import auc_bounds, metrics
 from cardsieve.operators.cleaning import clean_transactions
 from cardsieve.plans.tables import card_txns
 from cardsieve.schema import LABEL
@@ -45,3 +45,8 @@ def amount_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approx_roc_auc(_scored(spark, data_dir), LABEL, SCORE)
+
+
+def amount_roc_auc_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area under the ROC curve of the amount, with its 95% range."""
+    return auc_bounds.roc_auc_bounds(_scored(spark, data_dir), LABEL, SCORE)
