@@ -11,7 +11,7 @@ pattern and looks like an identifier is personal data too.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -98,10 +98,25 @@ def _like_identifiers(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _pattern(text: str, start: int) -> str | None:
-    """The two words before a place, in lower case; None if there are fewer or one has a digit or is very long."""
-    words = text[max(0, start - 100) : start].lower().split()[-2:]
-    known = " ".join(w.strip(_AROUND) for w in words)
-    return known if len(words) == 2 and len(known) < 80 and not re.search("[0-9@]", known) else None
+    """The two words before a place, in lower case; None if there are fewer or one has a digit."""
+    width, words = 100, []
+    while len(words) < 3 and width < 4 * start + 400:
+        # The first of three words may be cut, the last two are whole.
+        words = text[max(0, start - width) : start].lower().split()
+        width *= 4
+    known = " ".join(w.strip(_AROUND) for w in words[-2:])
+    return known if len(words) > 1 and not re.search("[0-9@]", known) else None
+
+
+def _apart(spans: Iterable[tuple[int, int]], taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The spans that overlap none of ``taken``; both are in order of their starts."""
+    n = reach = 0
+    for a, b in spans:
+        while n < len(taken) and taken[n][0] < b:
+            reach = max(reach, taken[n][1])
+            n += 1
+        if reach <= a:
+            yield a, b
 
 
 _FOUND = """struct<base: array<struct<start: int, kind: int, end: int>>,
@@ -124,9 +139,9 @@ def _spans_and_mentions(text: Column) -> Column:
                 text = value.as_py() or ""
                 base = fixed_formats(text)
                 taken = [(a, b) for a, _, b in base]
-                more = [(a, b) for a, b in _like_identifiers(text) if not any(a < d and c < b for c, d in taken)]
+                more = _apart(_like_identifiers(text), taken)
                 mentions = [
-                    {"start": a, "end": b, "seed": seed, "pattern": pattern, "value": text[a:b][:200]}
+                    {"start": a, "end": b, "seed": seed, "pattern": pattern, "value": text[a:b]}
                     for spans, seed in ((taken, True), (more, False))
                     for a, b in spans
                     if (pattern := _pattern(text, a)) is not None

@@ -61,11 +61,12 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
 def host_links(pages: DataFrame) -> DataFrame:
     """``src, dst, n``: links from the pages of one host to another, from ``host, html``.
 
-    Relative links stay on their host and say nothing about others.
+    A link may leave out the scheme (``//host/path``). Relative links stay on
+    their host and say nothing about others.
     """
-    targets = F.regexp_extract_all("html", F.lit(r"""(?i)\bhref\s*=\s*["']?([a-z][a-z0-9+.-]*://[^"'\s>]+)"""), F.lit(1))
+    targets = F.regexp_extract_all("html", F.lit(r"""(?i)\bhref\s*=\s*["']?((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""), F.lit(1))
     links = pages.select(F.col("host").alias("src"), F.explode(targets).alias("url"))
-    links = links.select("src", host_of(F.col("url")).alias("dst")).where("src != dst and src != '' and dst != ''")
+    links = links.select("src", host_of(F.regexp_replace("url", r"\A//", "http://")).alias("dst")).where("src != dst and src != '' and dst != ''")
     return links.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("n"))
 
 

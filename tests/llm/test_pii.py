@@ -53,3 +53,11 @@ def test_patterns_find_unseen_identifiers(spark):
     assert all(found[i] == (0, "") for i in range(13, len(texts)))
     assert personal_data(docs, PatternRules(seeds=20)).where("spans != base").count() == 0
     assert personal_data(docs.limit(0)).collect() == []
+
+
+def test_patterns_reach_over_any_distance(spark):
+    long = "w" * 5000
+    texts = [f"{long} to: u{i}@example.com" for i in range(12)] + [f"{long} to:{' ' * 3000}Q-77123-99", "x " + "a1b2c3d4 " * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.s for r in personal_data(docs).select("doc_id", spans_text(F.col("spans")).alias("s")).collect()}
+    assert found[12] == "id:8004:8014" and found[13] == ""

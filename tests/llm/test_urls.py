@@ -16,7 +16,7 @@ def test_rules_and_links(spark):
         (3, "http://bad.net/", link("https://www.good.org/")), (4, "http://www.bad.net/ok/1", ""),
         (5, "http://friend.com/x", ""), (6, "http://shady.io/x", link("http://bad.net/1", "http://BAD.net/2")),
         (7, "http://unknown.se", ""), (8, None, ""), (9, "no scheme", ""), (10, "http://notgood.org/", ""), (5, "http://friend.com/x", ""),
-        (11, "x://É.good.org?q=/ads/", None),
+        (11, "x://É.good.org?q=/ads/", None), (12, "http://dark.io/x", link("//bad.net/1")),
     ]
     rows = spark.createDataFrame([(*p, "clash") for p in pages], "page_id long, url string, html string, host string")
     out = judge_urls(rows, RULES).collect()
@@ -27,7 +27,7 @@ def test_rules_and_links(spark):
         3: ("bad.net", "/", "bad.net/", "block"), 4: ("www.bad.net", "/ok/1", "www.bad.net/ok", "allow"),
         5: ("friend.com", "/x", None, "allow"), 6: ("shady.io", "/x", None, "block"), 7: ("unknown.se", "", None, "allow"),
         8: ("", "", None, "allow"), 9: ("", "", None, "allow"), 10: ("notgood.org", "/", None, "allow"),
-        11: ("É.good.org", "", None, "allow"),
+        11: ("É.good.org", "", None, "allow"), 12: ("dark.io", "/x", None, "block"),
     }
     assert judge_urls(rows.limit(0), RULES).collect() == []
 
