@@ -9,15 +9,16 @@ has a null part (blank merchant names count as null).
 Scale. A plain ``lag`` over ``Window.partitionBy(K)`` puts every record of a
 key into one task; one fleet account with fixed amounts can hold a large
 share of all records, so that task would sort a large part of the table.
-Here the window is partitioned by ``(K, time bucket)`` instead, which bounds
-the work of one task to one key and ``bucket_seconds``. What the first record
-of a bucket needs from earlier buckets comes in one of two ways:
+Here such a key's records are split by time bucket, which bounds the work of
+one task to one key and ``bucket_seconds``. What the first record of a bucket
+needs from earlier buckets comes in one of two ways:
 
 * ``annotate_near_gaps`` finds gaps up to a limit, which is all that the
   cleaning asks for. The last records of each bucket are also dealt to the
   next one, so the table is read and shuffled once and joined with nothing.
-* ``annotate_gaps`` finds gaps of any length. It joins a summary with each
-  bucket's last event time, carried forward by a window over the summary.
+* ``annotate_gaps`` finds gaps of any length. It splits only busy keys, and
+  joins a summary with the last event time of each of their buckets, carried
+  forward by a window over the summary. Without a busy key there is no join.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from cardsieve.schema import EVENT_TIME, MULTI_SWIPE_SECONDS, REPEAT_KEY, REVERS
 
 DEFAULT_BUCKET_SECONDS = 3600
 NEAR_REPEAT_SECONDS = 1800
+BUSY_RECORDS = 1_000_000
+_MOST_BUSY_KEYS = 1000
 _NULL_TIME_BUCKET = 2**62  # bucket of records without an event time: sorts after every real bucket
 
 # Helper columns added by ``with_event_time`` and ``annotate_gaps``.
@@ -68,10 +71,22 @@ def with_repeat_key(df: DataFrame, key: tuple[str, str, str] = REPEAT_KEY) -> Da
     return out.withColumn(IN_GROUP, F.col(K_ACCOUNT).isNotNull() & F.col(K_MERCHANT).isNotNull() & F.col(K_AMOUNT).isNotNull())
 
 
+def _busy_keys(keyed: DataFrame, busy_records: int) -> list[int]:
+    """Hashes of the keys with about ``busy_records`` records or more, at most a thousand.
+
+    One pass over the key columns without a shuffle of records. The counts are
+    estimates, which is enough: splitting a key or not never changes a gap.
+    """
+    hashes = keyed.where(F.col(IN_GROUP)).select(F.xxhash64(*KEY_COLS).alias("_key"))
+    top = hashes.agg(F.expr(f"approx_top_k(_key, {_MOST_BUSY_KEYS}, {10 * _MOST_BUSY_KEYS})").alias("top")).first()["top"]
+    return [r["item"] for r in top or [] if r["count"] >= busy_records]
+
+
 def annotate_gaps(
     df: DataFrame,
     *,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    busy_records: int = BUSY_RECORDS,
     key: tuple[str, str, str] = REPEAT_KEY,
     time_col: str = EVENT_TIME,
     with_count: bool = False,
@@ -80,33 +95,28 @@ def annotate_gaps(
 
     Malformed event times are kept and marked ``_malformed``; they take no part
     in any gap or count, and their own gap is null. Callers that leave them out
-    should filter them first, which keeps them out of the shuffle.
+    should filter them first, which keeps them out of the shuffle. Keys with
+    ``busy_records`` or more are split by time; the bucket of all others is null.
     """
     if T not in df.columns:
         df = with_event_time(df, time_col)
     df = with_repeat_key(df, key)
+    busy = _busy_keys(df, busy_records)
     bucket = F.coalesce(F.floor(F.col(T_SEC) / F.lit(bucket_seconds)).cast("bigint"), F.lit(_NULL_TIME_BUCKET))
+    # Records without a whole key have no gap, so they may go anywhere.
+    bucket = F.when(~F.col(IN_GROUP), F.xxhash64(TXN_ID)).when(F.xxhash64(*KEY_COLS).isin(busy), bucket)
     df = df.withColumn(BUCKET, bucket)
 
     part = [*KEY_COLS, BUCKET]
     w_in = Window.partitionBy(*part).orderBy(F.col(T_SEC).asc_nulls_last(), F.col(TXN_ID).asc_nulls_last())
     staged = df.withColumn("_prev_in_bucket", F.lag(T_SEC).over(w_in))
 
-    # Per (key, bucket): record count and last event time. Computed on the
-    # window's partitioning, so it adds no shuffle of the records.
-    summary = staged.where(F.col(IN_GROUP)).groupBy(*part).agg(
-        F.count(F.when(~F.col(MALFORMED), 1)).alias("_n_bucket"),
-        F.max(T_SEC).alias("_last_in_bucket"),
-    )
-    w_key = Window.partitionBy(*KEY_COLS).orderBy(BUCKET)
-    summary = summary.withColumn("_prev_bucket_last", F.lag("_last_in_bucket").over(w_key))
-    keep = [*part, "_prev_bucket_last"]
     if with_count:
-        summary = summary.withColumn("_key_count", F.sum("_n_bucket").over(Window.partitionBy(*KEY_COLS)))
-        keep.append("_key_count")
-    summary = summary.select(*keep)
-
-    joined = staged.join(summary, on=part, how="left")
+        staged = staged.withColumn("_n_here", F.count(F.when(~F.col(MALFORMED), 1)).over(Window.partitionBy(*part)))
+    if busy:
+        joined = staged.join(_bucket_summary(staged), on=part, how="left")
+    else:
+        joined = staged.withColumns({c: F.lit(None).cast("bigint") for c in ("_prev_bucket_last", "_key_count")})
     t_sec = F.col(T_SEC)
     gap = (
         F.when(F.col(MALFORMED), F.lit(None).cast("bigint"))
@@ -117,9 +127,28 @@ def annotate_gaps(
     out = joined.withColumn(GAP, gap.cast("bigint"))
     if with_count:
         out = out.withColumn(
-            COUNT, F.when(F.col(IN_GROUP) & ~F.col(MALFORMED), F.col("_key_count")).cast("bigint")
+            COUNT, F.when(F.col(IN_GROUP) & ~F.col(MALFORMED), F.coalesce("_key_count", "_n_here")).cast("bigint")
         )
-    return out.drop("_prev_in_bucket", "_prev_bucket_last", "_key_count")
+    return out.drop("_prev_in_bucket", "_prev_bucket_last", "_key_count", "_n_here")
+
+
+def _bucket_summary(staged: DataFrame) -> DataFrame:
+    """Per bucket of a busy key: the last event time of earlier buckets, and the key's record count.
+
+    Computed on the partitioning of the gap window, so it adds no shuffle of the records.
+    """
+    split = staged.where(F.col(IN_GROUP) & F.col(BUCKET).isNotNull())
+    summary = split.groupBy(*KEY_COLS, BUCKET).agg(
+        F.count(F.when(~F.col(MALFORMED), 1)).alias("_n_bucket"),
+        F.max(T_SEC).alias("_last_in_bucket"),
+    )
+    key = Window.partitionBy(*KEY_COLS)
+    return summary.select(
+        *KEY_COLS,
+        BUCKET,
+        F.lag("_last_in_bucket").over(key.orderBy(BUCKET)).alias("_prev_bucket_last"),
+        F.sum("_n_bucket").over(key).alias("_key_count"),
+    )
 
 
 def annotate_near_gaps(
@@ -176,14 +205,18 @@ def well_formed(df: DataFrame, time_col: str = EVENT_TIME) -> DataFrame:
     return with_event_time(df, time_col).where(~F.col(MALFORMED))
 
 
-def swipe_gap_seconds(raw: DataFrame, *, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def swipe_gap_seconds(
+    raw: DataFrame, *, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, busy_records: int = BUSY_RECORDS
+) -> DataFrame:
     """``txnId, multiSwipeDiffSeconds`` for every record with a well-formed or missing event time."""
-    return annotate_gaps(well_formed(raw), bucket_seconds=bucket_seconds).select(TXN_ID, GAP)
+    return annotate_gaps(well_formed(raw), bucket_seconds=bucket_seconds, busy_records=busy_records).select(TXN_ID, GAP)
 
 
-def annotate_recurrence(raw: DataFrame, *, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def annotate_recurrence(
+    raw: DataFrame, *, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, busy_records: int = BUSY_RECORDS
+) -> DataFrame:
     """Recurrence count, multi-swipe gap and recurrence gap (gap when the count is above 1) per record."""
-    out = annotate_gaps(well_formed(raw), bucket_seconds=bucket_seconds, with_count=True)
+    out = annotate_gaps(well_formed(raw), bucket_seconds=bucket_seconds, busy_records=busy_records, with_count=True)
     return out.select(
         TXN_ID,
         COUNT,
@@ -218,7 +251,11 @@ def near_repeats(
 
 
 def multi_swipe_chains(
-    raw: DataFrame, *, limit: int = MULTI_SWIPE_SECONDS, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+    raw: DataFrame,
+    *,
+    limit: int = MULTI_SWIPE_SECONDS,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    busy_records: int = BUSY_RECORDS,
 ) -> DataFrame:
     """Chains of close repeats that the cleaning collapses to their first record.
 
@@ -230,7 +267,7 @@ def multi_swipe_chains(
     """
     if bucket_seconds < limit:
         raise ValueError("bucket_seconds must be at least the multi-swipe limit")
-    g = annotate_gaps(well_formed(raw), bucket_seconds=bucket_seconds).where(F.col(IN_GROUP) & F.col(T_SEC).isNotNull())
+    g = annotate_gaps(well_formed(raw), bucket_seconds=bucket_seconds, busy_records=busy_records).where(F.col(IN_GROUP) & F.col(T_SEC).isNotNull())
     gap = F.col(GAP)
     is_start = (gap == 0) | (gap > limit)
     start = F.when(is_start, F.struct(F.col(T_SEC).alias("s_sec"), F.col(TXN_ID).alias("s_id")))
@@ -242,7 +279,7 @@ def multi_swipe_chains(
     )
     g = g.withColumn("_start_in_bucket", F.last(start, ignorenulls=True).over(w_run)).withColumn("_is_start", is_start)
 
-    summary = g.groupBy(*part).agg(F.max_by(start, F.when(is_start, F.struct(T_SEC, TXN_ID))).alias("_last_start"))
+    summary = g.where(F.col(BUCKET).isNotNull()).groupBy(*part).agg(F.max_by(start, F.when(is_start, F.struct(T_SEC, TXN_ID))).alias("_last_start"))
     w_carry = Window.partitionBy(*KEY_COLS).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_carry_start", F.last("_last_start", ignorenulls=True).over(w_carry)).select(
         *part, "_carry_start"

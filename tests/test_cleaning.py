@@ -46,7 +46,7 @@ def edge_raw(spark):
 
 @pytest.mark.parametrize("bucket", [1, 60, 3600, 10**9])
 def test_edge_case_gaps_and_fates(spark, edge_raw, bucket):
-    got = {r["txnId"]: r["multiSwipeDiffSeconds"] for r in recurrence.swipe_gap_seconds(edge_raw, bucket_seconds=bucket).collect()}
+    got = {r["txnId"]: r["multiSwipeDiffSeconds"] for r in recurrence.swipe_gap_seconds(edge_raw, bucket_seconds=bucket, busy_records=1).collect()}
     assert got == {i: g for i, _, _, _, g, _ in EDGE_CASES}
     kept = {r["txnId"] for r in cleaning.clean_transactions(edge_raw, bucket_seconds=bucket).collect()}
     assert kept == {i for i, *_, k in EDGE_CASES if k}
@@ -70,7 +70,7 @@ def test_cleaned_plus_rejects_rebuild_the_input(spark, odd_dir):
 
 def test_chains_are_independent_of_bucket_size(spark, odd_dir):
     raw = spark.read.parquet(f"{odd_dir}/card_txns.parquet")
-    a = recurrence.multi_swipe_chains(raw, bucket_seconds=180)
+    a = recurrence.multi_swipe_chains(raw, bucket_seconds=180, busy_records=1)
     b = recurrence.multi_swipe_chains(raw, bucket_seconds=10**9)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -121,3 +121,10 @@ def test_job_writes_the_cleaned_table_the_quarantine_and_the_report(spark, edge_
     nothing = edge_raw.limit(0)
     jobs.run_cleaning(nothing, f"{tmp_path}/empty")
     assert jobs.cleaned_table(nothing, f"{tmp_path}/empty").count() == 0
+
+
+@pytest.mark.parametrize("busy_records", [1, 5, 10**9])
+def test_recurrence_does_not_depend_on_which_keys_are_split(spark, odd_dir, busy_records):
+    raw = spark.read.parquet(f"{odd_dir}/card_txns.parquet")
+    got = recurrence.annotate_recurrence(raw, busy_records=busy_records)
+    assert_same(got, cleaning_sql.ANNOTATED_RECURRENCE_SQL, odd_dir, ["card_txns"])

@@ -82,7 +82,7 @@ def test_cleaning_matches_brute_force(spark, rows, bucket, with_copies):
     df = records(spark, recs).repartition(3)
     got_kept = sorted(r["txnId"] for r in cleaning.clean_transactions(df, bucket_seconds=bucket).collect())
     got_gaps = sorted(
-        (r["txnId"], r["multiSwipeDiffSeconds"]) for r in recurrence.swipe_gap_seconds(df, bucket_seconds=bucket).collect()
+        (r["txnId"], r["multiSwipeDiffSeconds"]) for r in recurrence.swipe_gap_seconds(df, bucket_seconds=bucket, busy_records=4).collect()
     )
     assert got_kept == expected_kept
     assert got_gaps == expected_gaps
