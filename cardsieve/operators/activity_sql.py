@@ -36,3 +36,18 @@ select r.txnId, r.merchantName, c.n as n_known, c.n_fraud as n_known_fraud,
        case when c.n > 0 then c.n_fraud / c.n end as known_fraud_rate
 from records r left join counted c using (txnId)
 """
+
+COMMON_PURCHASE_POINTS_SQL = f"""
+with {_RECORDS},
+named as (select * from records where t is not null and trim(merchantName, ' \t\n\r\x0b\x0c') <> ''),
+customers as (
+  select p.merchantName, p.accountNumber, bool_or(f.txnId is not null) as hit
+  from named p left join named f
+    on f.accountNumber = p.accountNumber and f.isFraud and f.merchantName <> p.merchantName
+    and f.t > p.t and f.t <= p.t + interval 2592000 second
+  where not p.isFraud
+  group by p.merchantName, p.accountNumber
+)
+select merchantName, count(*) as n_customers, count(*) filter (where hit) as n_hit, n_hit / n_customers as hit_share
+from customers group by merchantName
+"""
