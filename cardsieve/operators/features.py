@@ -17,6 +17,10 @@ order, plus a null level last when the column had nulls. Indicator names are
 Cyclical rules. Each calendar part is divided by its observed maximum, not
 its period, so with weekdays 0-6 Monday (0) and Sunday (6) share a point. A
 null part, or a maximum of 0 or null, gives null angles.
+
+``FeatureOptions`` changes what is extracted: true periods instead of observed
+maxima, no helper columns, no constant columns, and learned vectors in place of
+text with many values. The fitted state remembers the choice.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsieve.functions import day_of_month, day_of_week_monday0, epoch_seconds, month_of_year
+from cardsieve.operators.embeddings import apply_embeddings
 from cardsieve.operators.profile import distinct_counts
 from cardsieve.operators.typing import cvv_match, type_cleaned
 from cardsieve.schema import EVENT_TIME, LABEL, LEAKAGE_COLUMNS, MODEL_EXCLUDED_COLUMNS, TXN_ID
@@ -48,6 +53,25 @@ CYCLICAL_COLUMNS = (
     + [f"sin_{s}" for _, s, _, _ in CALENDAR_PARTS]
 )
 CVV_MATCH = "enteredCVVMatch"
+PERIODS = {"max_day_of_month": 31, "max_day_of_week": 7, "max_month_of_year": 12}
+#: Columns that only serve to compute the sines and cosines.
+HELPER_COLUMNS = [p for p, _, _, _ in CALENDAR_PARTS] + [f"{s}_norm" for _, s, _, _ in CALENDAR_PARTS]
+
+
+@dataclass(frozen=True)
+class FeatureOptions:
+    """``true_periods``: divide calendar parts by 31, 7 and 12, so that Monday and Sunday are neighbours, not one point.
+
+    ``drop_helpers``: leave out the calendar parts and angles, but not their sines and cosines.
+    ``drop_constant``: leave out input columns with fewer than two distinct non-null values.
+    ``embed_text``: replace text with more than ``one_hot_limit`` values by learned vectors.
+    """
+
+    one_hot_limit: int = ONE_HOT_LIMIT
+    true_periods: bool = False
+    drop_helpers: bool = False
+    drop_constant: bool = False
+    embed_text: bool = False
 
 
 @dataclass
@@ -60,6 +84,9 @@ class FeatureState:
     text_cardinality: dict[str, int]
     levels: dict[str, list[str | None]] = field(default_factory=dict)
     indicators: dict[str, list[str]] = field(default_factory=dict)
+    dropped_constant: list[str] = field(default_factory=list)
+    dropped_helpers: list[str] = field(default_factory=list)
+    embedded: list[str] = field(default_factory=list)
 
     @property
     def one_hot_columns(self) -> list[str]:
@@ -120,22 +147,25 @@ def _text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def fit_features(cleaned: DataFrame, *, one_hot_limit: int = ONE_HOT_LIMIT) -> FeatureState:
+def fit_features(cleaned: DataFrame, options: FeatureOptions = FeatureOptions()) -> FeatureState:
     """Profile cleaned records and return the fitted feature state."""
     df = prepared(cleaned)
     t = F.col(EVENT_TIME)
+    inputs = [c for c in df.columns if c not in (TXN_ID, LABEL)] if options.drop_constant else []
     stats = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count(F.col(c)).alias(f"nn_{c}") for c in df.columns],
         *[F.max(fn(t)).alias(m) for _, _, fn, m in CALENDAR_PARTS],
+        *[(F.min(c) == F.max(c)).alias(f"same_{c}") for c in inputs],
     ).first()
     n_rows = stats["_rows"]
     empty = [c for c in df.columns if c != TXN_ID and stats[f"nn_{c}"] == 0]
-    maxima = {m: stats[m] for _, _, _, m in CALENDAR_PARTS}
-    kept = df.drop(*empty)
+    constant = [c for c in inputs if stats[f"same_{c}"]]
+    maxima = PERIODS if options.true_periods else {m: stats[m] for _, _, _, m in CALENDAR_PARTS}
+    kept = df.drop(*empty, *constant)
     text_cols = [c for c in _text_columns(kept) if c != TXN_ID]
     card = {r["column_name"]: int(r["n_distinct"]) for r in distinct_counts(kept, text_cols).collect()}
-    low = [c for c in text_cols if card.get(c, 0) <= one_hot_limit]
+    low = [c for c in text_cols if card.get(c, 0) <= options.one_hot_limit]
     levels: dict[str, list[str | None]] = {}
     if low:
         pairs = (
@@ -160,6 +190,9 @@ def fit_features(cleaned: DataFrame, *, one_hot_limit: int = ONE_HOT_LIMIT) -> F
         text_cardinality=card,
         levels=levels,
         indicators=indicators,
+        dropped_constant=constant,
+        dropped_helpers=HELPER_COLUMNS if options.drop_helpers else [],
+        embedded=[c for c in text_cols if c not in low] if options.embed_text else [],
     )
 
 
@@ -183,14 +216,19 @@ def cyclical_columns(state_maxima: dict[str, int | None]) -> list[Column]:
     return out
 
 
-def apply_features(cleaned: DataFrame, state: FeatureState) -> DataFrame:
-    """The wide feature table: one row per cleaned record, in one projection."""
+def apply_features(cleaned: DataFrame, state: FeatureState, vectors: DataFrame | None = None) -> DataFrame:
+    """The wide feature table: one row per cleaned record, in one projection.
+
+    ``vectors`` are the learned ones of the text columns that the state embeds;
+    each such column adds a join with its distinct values.
+    """
     df = prepared(cleaned)
     df = df.withColumn(CVV_MATCH, cvv_match(df))
     df = df.select("*", *calendar_columns(F.col(EVENT_TIME)))
     df = df.select("*", *cyclical_columns(state.maxima)[:3])
     df = df.select("*", *cyclical_columns(state.maxima)[3:])
-    df = drop_columns(df, state.dropped_empty)  # last, since the new columns may come from an empty one
+    # Last, since the new columns may come from an empty one.
+    df = drop_columns(df, [*state.dropped_empty, *state.dropped_constant, *state.dropped_helpers])
     out = []
     for name in df.columns:
         if name in state.levels:
@@ -200,7 +238,12 @@ def apply_features(cleaned: DataFrame, state: FeatureState) -> DataFrame:
                 out.append(hit.cast("int").alias(ind))
         else:
             out.append(F.col(name))
-    return df.select(*out)
+    df = df.select(*out)
+    if not state.embedded:
+        return df
+    if vectors is None:
+        raise ValueError(f"learned vectors are needed for {state.embedded}")
+    return apply_embeddings(df, vectors, state.embedded)
 
 
 def _num_text(f: T.StructField) -> tuple[Column, Column]:
@@ -251,7 +294,7 @@ def model_matrix(wide: DataFrame) -> DataFrame:
 
 
 def column_roles(cleaned_columns: list[str], wide: DataFrame, state: FeatureState) -> list[tuple[str, str]]:
-    """Role of every cleaned and derived column: id, label, leakage, empty, encoded, excluded or feature."""
+    """Role of every cleaned and derived column: id, label, leakage, empty, constant, encoded, excluded or feature."""
     feats = set(model_feature_columns(wide))
     roles = []
     seen = set()
@@ -267,6 +310,8 @@ def column_roles(cleaned_columns: list[str], wide: DataFrame, state: FeatureStat
             role = "leakage"
         elif c in state.dropped_empty:
             role = "empty"
+        elif c in state.dropped_constant:
+            role = "constant"
         elif c in state.levels:
             role = "encoded"
         elif c in feats:
