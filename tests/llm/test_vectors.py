@@ -80,3 +80,18 @@ def test_zero_vectors_are_neither_queries_nor_neighbours(spark, tmp_path):
     got = approximate_neighbours(spark, str(tmp_path)).collect()
     assert {r.query_id for r in got} == {20} and len(got) == 20
     assert not zero & {r.vec_id for r in got}
+
+
+def test_scores_of_integers_are_exact_beyond_the_precision_of_doubles(spark, tmp_path):
+    from cardsieve.llm.queries import exact_neighbours
+
+    x = np.random.default_rng(3).normal(size=(120, 8)) * 3e6
+    x[60:] = x[:60] + np.arange(60)[:, None] % 3 / 64  # pairs whose scores differ in the last digits only
+    spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    whole = [[int(c) for c in row] for row in np.floor(x * 64)]
+    want = []
+    for q in range(0, 120, 20):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], row, strict=True)), i) for i, row in enumerate(whole) if i != q)
+        want += [(q, n + 1, i, -score) for n, (score, i) in enumerate(scores[:20])]
+    assert max(w[3] for w in want) > 2**54
+    assert sorted(map(tuple, exact_neighbours(spark, str(tmp_path)).collect())) == want
