@@ -1,0 +1,201 @@
+"""Gradient-boosted regression trees for a yes-or-no label, fitted on the executors.
+
+Every feature is cut into bins once, so a record takes one byte per feature and
+stays in the executors' memory for all rounds. To split the nodes of a level,
+tasks add up targets per node, feature and bin. Only the smaller child of each
+split is added up; the larger one is what remains of its parent. The driver
+sees these sums alone, whose size does not depend on the number of records.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from dataclasses import dataclass
+from operator import add
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Bins per feature, and rounds after which the scores are computed anew from the records, to keep their lineage short.
+BINS, FRESH_ROUNDS = 32, 10
+#: Targets are multiples of this, so that sums do not depend on the order of addition.
+_UNIT = 2.0**-20
+
+#: Features by records in bins, labels of -1 and 1, and scores so far.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+@dataclass
+class BoostedTrees:
+    """Complete trees of equal depth. A node sends records whose bin is above its ``cut`` to the right.
+
+    ``edges`` has the upper edges of each feature's bins. ``feature`` and ``cut``
+    have a row per tree, with the nodes level by level; ``value`` has its leaves.
+    """
+
+    edges: list[np.ndarray]
+    feature: np.ndarray
+    cut: np.ndarray
+    value: np.ndarray
+
+    def to_json(self) -> str:
+        parts = {"feature": self.feature, "cut": self.cut, "value": self.value}
+        return json.dumps({"edges": [e.tolist() for e in self.edges]} | {k: v.tolist() for k, v in parts.items()})
+
+    @classmethod
+    def from_json(cls, text: str) -> "BoostedTrees":
+        parts = json.loads(text)
+        edges = [np.array(e, dtype=float) for e in parts["edges"]]
+        return cls(edges, np.array(parts["feature"]), np.array(parts["cut"]), np.array(parts["value"]))
+
+    def scores(self, bins: np.ndarray, first: int = 0) -> np.ndarray:
+        """What the trees from number ``first`` on add to the scores of binned records."""
+        total = np.zeros(bins.shape[1])
+        for feature, cut, value in zip(self.feature[first:], self.cut[first:], self.value[first:], strict=True):
+            total += value[_nodes(bins, feature, cut, len(value).bit_length() - 1)]
+        return total
+
+    def probability(self, features: Column) -> Column:
+        """The probability of a yes for an array of feature values."""
+
+        @F.arrow_udf("double")
+        def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                yield pa.array(1 / (1 + np.exp(-2 * self.scores(_binned(batch, self.edges)))))
+
+        return probability(features)
+
+
+def _binned(features: pa.Array, edges: list[np.ndarray]) -> np.ndarray:
+    """Features by records, as numbers of bins."""
+    x = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), len(edges)).T
+    return np.array([np.searchsorted(e, column) for e, column in zip(edges, x, strict=True)], dtype=np.uint8).reshape(x.shape)
+
+
+def _nodes(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, level: int) -> np.ndarray:
+    """The place, within a tree's level, of the node that each record falls into."""
+    place, record = np.zeros(bins.shape[1], dtype=np.int64), np.arange(bins.shape[1])
+    for above in range(level):
+        node = place + (2**above - 1)
+        place = 2 * place + (bins[feature[node], record] > cut[node])
+    return place
+
+
+def bin_edges(rows: DataFrame, features: list[str]) -> list[np.ndarray]:
+    """Upper edges of each feature's bins; the last bin has none.
+
+    Features with up to BINS values get a bin for each, others BINS with about as many records each.
+    """
+    sizes = rows.agg(*[F.approx_count_distinct(f) for f in features]).first()
+    few = [f for f, n in zip(features, sizes, strict=True) if n <= BINS]
+    values = dict(zip(few, rows.agg(*[F.sort_array(F.collect_set(f)) for f in few]).first(), strict=True)) if few else {}
+    many = [f for f in features if len(values.get(f, range(BINS + 1))) > BINS]
+    if many:
+        values |= zip(many, rows.approxQuantile(many, [i / (BINS - 1) for i in range(BINS)], 1e-3), strict=True)
+    return [np.unique(np.array(values[f], dtype=float))[:-1] for f in features]
+
+
+def _sums(blocks: Iterator[Block], feature: np.ndarray, cut: np.ndarray, level: int, wanted: list[int], first: bool) -> Iterator:
+    """Number and sum of targets per feature and bin, for each wanted node of a level."""
+    slot = np.full(2**level, -1)
+    slot[wanted] = np.arange(len(wanted))
+    total = None
+    for bins, label, score in blocks:
+        target = label if first else 4 * label / (1 + np.exp(2 * label * score))
+        at = slot[_nodes(bins, feature, cut, level)]
+        if (at < 0).any():
+            rows = np.flatnonzero(at >= 0)
+            bins, target, at = bins[:, rows], target[rows], at[rows]
+        target, at, size = np.rint(target / _UNIT) * _UNIT, at * BINS, len(wanted) * BINS
+        if total is None:
+            total = np.zeros((2, len(bins), size))
+        for f, column in enumerate(bins):
+            cell = at + column
+            total[0, f] += np.bincount(cell, minlength=size)
+            total[1, f] += np.bincount(cell, target, size)
+    if total is not None:
+        for i, node in enumerate(wanted):
+            yield node, total[:, :, i * BINS : (i + 1) * BINS]
+
+
+def _best_split(sums: np.ndarray, min_leaf: int) -> tuple[int, int, bool] | None:
+    """Feature, bin and whether the left side is the smaller one, where the squared error falls most; None if nowhere."""
+    (n, s), (all_n, all_s) = np.cumsum(sums, axis=2), sums[:, 0].sum(axis=1)
+    rest = all_n - n
+    ok = (n >= min_leaf) & (rest >= min_leaf)
+    gain = np.where(ok, s**2 / np.maximum(n, 1) + (all_s - s) ** 2 / np.maximum(rest, 1) - all_s**2 / max(all_n, 1), 0)
+    f, b = np.unravel_index(gain.argmax(), gain.shape)
+    return (int(f), int(b), bool(n[f, b] <= rest[f, b])) if gain[f, b] > 1e-9 else None
+
+
+def fit_trees(rows: DataFrame, features: list[str], *, rounds: int, depth: int, step: float, min_leaf: int) -> BoostedTrees:
+    """Fit on ``label`` (0 or 1), the columns ``features`` and the array ``features`` of their values.
+
+    Each tree after the first lowers the logistic loss by ``step`` times its leaves' mean gradients.
+    """
+    edges = bin_edges(rows, features)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                label = batch["label"].to_numpy().astype(np.int8) * 2 - 1
+                packed = [pa.array([x.tobytes()], pa.binary()) for x in (_binned(batch["features"], edges), label)]
+                yield pa.record_batch(packed, names=["bins", "labels"])
+
+    def unpack(row) -> tuple[np.ndarray, np.ndarray]:
+        label = np.frombuffer(row.labels, dtype=np.int8)
+        return np.frombuffer(row.bins, dtype=np.uint8).reshape(len(edges), len(label)), label
+
+    sc = rows.sparkSession.sparkContext
+    packed = rows.select("label", "features").mapInArrow(pack, "bins binary, labels binary")
+    records = packed.repartition(sc.defaultParallelism).rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
+    inner, leaves = 2**depth - 1, 2**depth
+    trees = BoostedTrees(edges, np.zeros((0, inner), np.int64), np.zeros((0, inner), np.int64), np.zeros((0, leaves)))
+    scored = None
+    for round_ in range(rounds):
+        before, known = scored, trees
+        if round_ % FRESH_ROUNDS == 0:
+            scored = records.map(lambda r, known=known: (*r, known.scores(r[0])))
+        else:
+            scored = before.map(lambda r, known=known: (r[0], r[1], r[2] + known.scores(r[0], len(known.value) - 1)))
+        scored.persist(StorageLevel.MEMORY_AND_DISK)
+        feature, cut, value = _fit_tree(scored, depth, min_leaf, round_ == 0)
+        if before is not None:
+            before.unpersist()
+        value = value if round_ == 0 else step * value
+        trees = BoostedTrees(edges, *(np.vstack(p) for p in ((known.feature, feature), (known.cut, cut), (known.value, value))))
+    for rdd in (scored, records):
+        if rdd is not None:
+            rdd.unpersist()
+    return trees
+
+
+def _fit_tree(blocks: RDD, depth: int, min_leaf: int, first: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, cuts and leaf values of one tree. A node that is not split sends everything to the left."""
+    feature, cut, value = np.zeros(2**depth - 1, np.int64), np.full(2**depth - 1, BINS), np.zeros(2**depth)
+    split: dict[int, tuple[np.ndarray, bool]] = {}  # nodes of the level above: their sums, and whether the left child is smaller
+    for level in range(depth):
+        wanted = [2 * p + (not left) for p, (_, left) in split.items()] if level else [0]
+        if not wanted:
+            break
+        # A job's functions are sent when it starts, so they hold the tree as it is now.
+        now = (feature.copy(), cut.copy(), level, wanted, first)
+        sums = blocks.mapPartitions(lambda b, now=now: _sums(b, *now)).reduceByKey(add, min(len(wanted), 8)).collectAsMap()
+        sums |= {2 * p + left: whole - sums[2 * p + (not left)] for p, (whole, left) in split.items()}
+        split = {}
+        for node, part in sums.items():
+            n, total = part[:, 0].sum(axis=1)
+            best, below = _best_split(part, min_leaf), depth - level
+            value[node << below] = total / n
+            if best:
+                f, b, left_smaller = best
+                feature[2**level - 1 + node], cut[2**level - 1 + node] = f, b
+                left_n, left_total = part[:, f, : b + 1].sum(axis=1)
+                value[node << below] = left_total / left_n
+                value[(2 * node + 1) << (below - 1)] = (total - left_total) / (n - left_n)
+                split[node] = part, left_smaller
+    return feature, cut, value

@@ -1,0 +1,63 @@
+import numpy as np
+
+from cardsieve.models import trees
+
+
+def table(spark, n=3000):
+    """Made-up records: a yes where both ``a`` and ``b`` are high, and now and then elsewhere."""
+    rng = np.random.default_rng(5)
+    a, b = rng.random(n), rng.integers(0, 4, n).astype(float)
+    label = ((a > 0.6) & (b > 1)) | (rng.random(n) < 0.02)
+    rows = zip(label.astype(float).tolist(), a.tolist(), b.tolist(), [[x, y] for x, y in zip(a.tolist(), b.tolist(), strict=True)], strict=True)
+    return spark.createDataFrame(list(rows), "label double, a double, b double, features array<double>")
+
+
+def fitted(rows, rounds):
+    return trees.fit_trees(rows, ["a", "b"], rounds=rounds, depth=3, step=0.3, min_leaf=20)
+
+
+def test_sums_on_the_executors_give_the_trees_of_a_direct_fit(spark):
+    rows = table(spark)
+    model = fitted(rows, 12)
+    data = rows.collect()
+    x, y = np.array([r.features for r in data]).T, np.array([r.label for r in data]) * 2 - 1
+    bins = np.array([np.searchsorted(e, v) for e, v in zip(model.edges, x, strict=True)])
+    score = np.zeros(len(y))
+    for t, (feature, cut, value) in enumerate(zip(model.feature, model.cut, model.value, strict=True)):
+        target = 4 * y / (1 + np.exp(2 * y * score)) if t else y
+        leaf = np.zeros(len(y), dtype=int)
+        for level in range(3):
+            for node in np.unique(leaf):
+                here = leaf == node
+                errors = {None: ((target[here] - target[here].mean()) ** 2).sum()}
+                for f in range(2):
+                    for b in range(len(model.edges[f])):
+                        sides = [target[here & (bins[f] <= b)], target[here & (bins[f] > b)]]
+                        if min(map(len, sides)) >= 20:
+                            errors[f, b] = sum(((s - s.mean()) ** 2).sum() for s in sides)
+                at = 2**level - 1 + node
+                chosen = (feature[at], cut[at]) if cut[at] < trees.BINS else None
+                assert errors[chosen] <= min(errors.values()) + 1e-3
+            leaf = 2 * leaf + (bins[feature[2**level - 1 + leaf], np.arange(len(y))] > cut[2**level - 1 + leaf])
+        for place in np.unique(leaf):
+            assert abs(value[place] - target[leaf == place].mean() * (0.3 if t else 1)) < 1e-5
+        score += value[leaf]
+    got = [r.p for r in rows.select(model.probability(rows.features).alias("p")).collect()]
+    assert np.allclose(got, 1 / (1 + np.exp(-2 * score)))
+
+
+def test_the_driver_gets_no_more_from_more_records(spark, monkeypatch):
+    sizes = []
+    best_split = trees._best_split
+    monkeypatch.setattr(trees, "_best_split", lambda sums, least: sizes.append(sums.nbytes) or best_split(sums, least))
+    rows = table(spark)
+    fitted(rows, 1)
+    few = max(sizes)
+    fitted(rows.union(rows).union(rows), 1)
+    assert few == max(sizes) == 2 * 2 * trees.BINS * 8
+
+
+def test_equal_bins_give_equal_trees_whatever_the_partitions(spark, monkeypatch):
+    monkeypatch.setattr(trees, "bin_edges", lambda *_: [np.arange(1, 10) / 10, np.arange(3.0)])
+    rows = table(spark)
+    assert fitted(rows, 3).to_json() == fitted(rows.repartition(5), 3).to_json()
