@@ -1,8 +1 @@
 """Hold-out split, boosted-tree fraud classifier, scoring and the hold-out report."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Functions of this package travel to the executors with each job, which need no copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
