@@ -18,6 +18,7 @@ expressions, so parsing stays in the JVM.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,53 +37,41 @@ _NUMERIC_TEXT = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 class ScanResult:
     records: DataFrame
     quarantine: DataFrame
-    checked: DataFrame | None = None  # every non-blank line with ``_ok``, ``line`` and the parsed fields
-
-
-def _field(name: str, dtype: T.DataType) -> tuple[Column, Column]:
-    """(value, fits) for one declared field of the parsed variant column ``_v``."""
-    path = f"$.{name}"
-    sub = F.expr(f"variant_get(_v, '{path}')")
-    kind = F.expr(f"schema_of_variant(variant_get(_v, '{path}'))")
-    as_text = F.expr(f"try_variant_get(_v, '{path}', 'string')")
-    missing = sub.isNull() | (kind == F.lit("VOID"))
-    is_int = kind.isin(*_INT_TYPES)
-    is_num = is_int | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
-    is_str = kind == F.lit("STRING")
+    checked: DataFrame  # every non-blank line with ``_ok``, ``line`` and the parsed fields
+
+
+def _fits(name: str, dtype: T.DataType) -> Column:
+    """Whether a declared field, read into column ``name`` from the variant ``_v``, arrived as a type that fits."""
+    kind = F.col(f"_kind.{name}")
+    as_text = F.expr(f"try_variant_get(_v, '$.{name}', 'string')")
     if name in ID_FIELDS:
-        digits = is_str & as_text.rlike(r"\A[0-9]+\z") & as_text.try_cast("bigint").isNotNull()
-        value = F.when(is_int, F.expr(f"try_variant_get(_v, '{path}', 'bigint')")).when(
-            digits, as_text.try_cast("bigint")
-        )
-        fits = missing | is_int | digits
+        fits = kind.isin(*_INT_TYPES) | ((kind == "STRING") & as_text.rlike(r"\A[0-9]+\z") & F.col(name).isNotNull())
     elif isinstance(dtype, T.DoubleType):
-        numeric_text = is_str & as_text.rlike(_NUMERIC_TEXT) if name in MONEY_FIELDS else F.lit(False)
-        value = F.when(is_num, F.expr(f"try_variant_get(_v, '{path}', 'double')")).when(
-            numeric_text, as_text.try_cast("double")
-        )
-        fits = missing | is_num | numeric_text
-    elif isinstance(dtype, T.BooleanType):
-        value = F.when(kind == F.lit("BOOLEAN"), F.expr(f"try_variant_get(_v, '{path}', 'boolean')"))
-        fits = missing | (kind == F.lit("BOOLEAN"))
+        fits = kind.isin("DOUBLE", "FLOAT", *_INT_TYPES) | kind.startswith("DECIMAL")
+        if name in MONEY_FIELDS:
+            fits |= (kind == "STRING") & as_text.rlike(_NUMERIC_TEXT)
     else:
-        value = F.when(is_str, as_text)
-        fits = missing | is_str
-    return value.cast(dtype).alias(name), fits
+        fits = kind == ("BOOLEAN" if isinstance(dtype, T.BooleanType) else "STRING")
+    return F.coalesce((kind == "VOID") | fits, F.lit(True))  # a field that is missing has no type
 
 
 def parse_records(lines: DataFrame, keep: list[str]) -> ScanResult:
-    """Parse a ``line`` column (with context columns ``keep``) into typed records and a quarantine."""
+    """Parse a ``line`` column (with context columns ``keep``) into typed records and a quarantine.
+
+    The parsed line and its fields are yielded from arrays of one element. A filter on accepted lines stays above
+    these; moved below them, it would parse a line anew for every field that it looks at.
+    """
     present = lines.where(F.trim(F.col("line")) != F.lit(""))
-    parsed = present.withColumn("_v", F.expr("try_parse_json(line)"))
+    parsed = present.select(*keep, "line", F.explode(F.array(F.expr("try_parse_json(line)"))).alias("_v"))
+    values = [F.expr(f"try_variant_get(_v, '$.{n}', '{t.simpleString()}')").alias(n) for n, t in RAW_FIELDS]
+    kinds = [F.expr(f"schema_of_variant(variant_get(_v, '$.{n}'))").alias(n) for n, _ in RAW_FIELDS]
+    read = parsed.select(*keep, "line", "_v", F.inline(F.array(F.struct(*values, F.struct(*kinds).alias("_kind")))))
     # The parser ignores what follows a value; a line with such a rest fails inside one of these two frames.
-    whole = F.expr("try_parse_json(concat('[', line, ']')) is not null and try_parse_json(concat('{\"v\":', line, '}')) is not null")
+    whole = F.expr("json_array_length(concat('[', line, ']')) is not null and json_object_keys(concat('{\"v\":', line, '}')) is not null")
     is_object = F.expr("schema_of_variant(_v)").startswith("OBJECT") & whole
-    values, fits = [], F.lit(True)
-    for name, dtype in RAW_FIELDS:
-        v, ok = _field(name, dtype)
-        values.append(v)
-        fits = fits & ok
-    checked = parsed.select(*keep, "line", F.coalesce(is_object & fits, F.lit(False)).alias("_ok"), *values)
+    fits = reduce(Column.__and__, [_fits(n, t) for n, t in RAW_FIELDS])
+    ok = F.coalesce(is_object & fits, F.lit(False))
+    checked = read.select(*keep, "line", ok.alias("_ok"), *[n for n, _ in RAW_FIELDS])
     return ScanResult(*split_checked(checked, keep), checked)
 
 

@@ -87,4 +87,4 @@ def archive_lines(spark: SparkSession, root: str) -> DataFrame:
 def scan_zipped_json(spark: SparkSession, root: str) -> ScanResult:
     """Records (``file_name, line_no`` + the 30 fields) and quarantine (with archive and member)."""
     result = parse_records(archive_lines(spark, root), ["archive", "member", "file_name", "line_no"])
-    return ScanResult(result.records.drop("archive", "member"), result.quarantine)
+    return ScanResult(result.records.drop("archive", "member"), result.quarantine, result.checked)

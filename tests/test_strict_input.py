@@ -54,3 +54,14 @@ def test_old_files_and_a_second_stream_are_loaded(spark, tmp_path):
     assert sorted(r.txnId for r in loaded_records(spark, out).collect()) == [1, 2]
     start_feed_stream(spark, str(feed), out, str(tmp_path / "second")).awaitTermination()
     assert loaded_records(spark, out).where(F.col("txnId") == 2).count() == 2
+
+
+def test_a_line_is_parsed_once_for_all_its_fields(spark, capsys):
+    lines = spark.createDataFrame([('{"txnId": "07", "isFraud": true}',), ('{"txnId": "7x"}',), ('{"txnId": 1}] 2',), ("{} {}",)], "line string")
+    scan = parse_records(lines.repartition(2), [])
+    assert [(r.txnId, r.isFraud) for r in scan.records.collect()] == [(7, True)]
+    assert scan.quarantine.count() == 3
+    capsys.readouterr()
+    scan.records.explain("extended")
+    plan = capsys.readouterr().out.split("Optimized Logical Plan")[1].split("Physical Plan")[0]
+    assert plan.count("parseJson(line") == 1
