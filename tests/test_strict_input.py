@@ -56,6 +56,17 @@ def test_old_files_and_a_second_stream_are_loaded(spark, tmp_path):
     assert loaded_records(spark, out).where(F.col("txnId") == 2).count() == 2
 
 
+def test_waiting_files_are_loaded_in_one_batch(spark, tmp_path):
+    feed, out = tmp_path / "feed", tmp_path / "out"
+    feed.mkdir()
+    for i in range(12):
+        (feed / f"{i}.jsonl").write_text(json.dumps({"txnId": i}) + "\nnot a record\n")
+    start_feed_stream(spark, str(feed), str(out), str(tmp_path / "progress")).awaitTermination()
+    assert sorted(r.txnId for r in loaded_records(spark, str(out)).collect()) == list(range(12))
+    assert spark.read.parquet(str(out / "quarantine")).count() == 12
+    assert len([p for p in (out / "_done").iterdir() if not p.name.endswith(".crc")]) == 1
+
+
 def test_a_line_is_parsed_once_for_all_its_fields(spark, capsys):
     lines = spark.createDataFrame([('{"txnId": "07", "isFraud": true}',), ('{"txnId": "7x"}',), ('{"txnId": 1}] 2',), ("{} {}",)], "line string")
     scan = parse_records(lines.repartition(2), [])
