@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 import pytest
@@ -5,7 +6,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from cardsieve.llm.bpe import SPLIT
-from cardsieve.llm.queries import byte_pair_codec
+from cardsieve.llm.queries import byte_pair_codec, token_digests
 
 
 @pytest.fixture(scope="module")
@@ -28,3 +29,14 @@ def test_ids_equal_the_reference_encoder_and_decode_to_the_text(spark, codec):
         text = texts[r.doc_id] or ""
         assert r.found == reference.encode_ordinary(text)
         assert bytes(r.bytes) == text.encode()
+
+
+def test_digests_take_one_python_process_for_each_task(spark, codec, capsys):
+    texts = ["one and one", None, "", "漢字 é"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = token_digests(docs, codec)
+    assert {r.doc_id: r.decoded_sha256 for r in found.collect()} == {
+        i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)
+    }
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
