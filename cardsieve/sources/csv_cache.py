@@ -30,10 +30,13 @@ _CSV_OPTIONS = {
 }
 _TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS])
 
+#: A file with quoted line breaks is read by one task, so files must not grow with the table.
+RECORDS_PER_FILE = 250_000
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with a header; nulls as empty fields, blanks kept."""
-    df.write.options(**_CSV_OPTIONS).option("emptyValue", '""').mode("errorifexists").csv(path)
+    df.write.options(**_CSV_OPTIONS).option("maxRecordsPerFile", RECORDS_PER_FILE).option("emptyValue", '""').mode("errorifexists").csv(path)
 
 
 def _typed(text: Column, dtype: T.DataType) -> Column:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from cardsieve.plans.ingest import csv_round_trip_job, ingest_feed
 from cardsieve.schema import RAW_COLUMNS
 from cardsieve.sources import csv_sql
-from cardsieve.sources.csv_cache import scan_csv_lines
+from cardsieve.sources.csv_cache import read_csv_cache, scan_csv_lines, write_csv
 from cardsieve.sources.json_lines import scan_json_lines
 from cardsieve.sources.lines import numbered_lines
 from cardsieve.sources.stage import read_stage_table, write_stage_table
 from cardsieve.sources.zipped import scan_zipped_json
 from tests.compare import assert_same
+from tests.rows import records
 
 
 def _record(txn_id, **over):
@@ -121,3 +122,12 @@ def test_ingest_writes_cache_once(spark, tmp_path):
         fh.write(_record(8) + "\n")
     again = ingest_feed(spark, root, out)
     assert sorted(r["txnId"] for r in again.collect()) == sorted(r["txnId"] for r in first.collect())
+
+
+def test_csv_files_do_not_grow_with_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cardsieve.sources.csv_cache.RECORDS_PER_FILE", 10)
+    path = str(tmp_path / "cache")
+    write_csv(records(spark, [{"txnId": i, "merchantName": "two\nlines"} for i in range(25)]).coalesce(1), path)
+    found = read_csv_cache(spark, path).select("txnId", F.input_file_name().alias("file")).collect()
+    assert sorted(r.txnId for r in found) == list(range(25))
+    assert len({r.file for r in found}) == 3
