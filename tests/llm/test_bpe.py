@@ -1,11 +1,12 @@
 import hashlib
 import random
+import tracemalloc
 
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from cardsieve.llm.bpe import SPLIT
+from cardsieve.llm.bpe import SPLIT, BytePairCodec
 from cardsieve.llm.queries import byte_pair_codec, token_digests
 
 
@@ -40,3 +41,14 @@ def test_digests_take_one_python_process_for_each_task(spark, codec, capsys):
     }
     found.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_remembered_parts_take_little_memory():
+    encode = BytePairCodec([bytes([b]) for b in range(256)]).encoder()
+    text = " ".join(map(str, range(300_000)))
+    tracemalloc.start()
+    try:
+        assert encode(text).tobytes() == bytes(b for c in text.encode() for b in (c, 0, 0, 0))
+        assert tracemalloc.get_traced_memory()[0] < 16 << 20
+    finally:
+        tracemalloc.stop()
