@@ -27,12 +27,11 @@ def account_activity_before(cleaned: DataFrame, periods: dict[str, int] = PERIOD
     starts = F.explode(F.array(*[F.lit(s) for s in (0, *periods.values())]))
     points = rows.select("accountNumber", "at").distinct().select("accountNumber", "at", starts.alias("back"))
     totals = totals_before(rows, points.withColumn("at", F.col("at") - F.col("back")), "accountNumber", ["n", "amount"])
-    found = points.withColumn("edge", F.col("at") - F.col("back")).join(totals.withColumnRenamed("at", "edge"), ["accountNumber", "edge"])
 
     def at_start(measure: str, seconds: int):
         return F.max(F.when(F.col("back") == seconds, F.col(measure)))
 
-    past = found.groupBy("accountNumber", "at").agg(
+    past = totals.groupBy("accountNumber", (F.col("at") + F.col("back")).alias("at")).agg(
         *[(at_start("n", 0) - at_start("n", s)).cast("long").alias(f"n_{p}") for p, s in periods.items()],
         *[(at_start("amount", 0) - at_start("amount", s)).cast("double").alias(f"amount_{p}") for p, s in periods.items()],
     )
@@ -53,7 +52,8 @@ def merchant_fraud_known(cleaned: DataFrame, delay: int = LABEL_DELAY) -> DataFr
     rows = cleaned.dropDuplicates([TXN_ID]).select(TXN_ID, "merchantName", at.alias("at"), F.lit(1).alias("n_known"), fraud.alias("n_known_fraud"))
     known_at = rows.withColumn("at", F.col("at") + delay)
     # One second later, so that labels that become known in the record's own second count.
-    totals = totals_before(known_at, rows.withColumn("at", F.col("at") + 1), "merchantName", ["n_known", "n_known_fraud"])
+    asked = rows.select("merchantName", (F.col("at") + 1).alias("at")).distinct()
+    totals = totals_before(known_at, asked, "merchantName", ["n_known", "n_known_fraud"])
     found = rows.select(TXN_ID, "merchantName", "at").join(totals.withColumn("at", F.col("at") - 1), ["merchantName", "at"], "left")
     return found.select(
         TXN_ID, "merchantName", "n_known", "n_known_fraud", F.try_divide("n_known_fraud", "n_known").alias("known_fraud_rate")

@@ -39,3 +39,10 @@ def test_totals_do_not_depend_on_the_bucket(spark):
     want = {(k, at): sum(i for i in range(400) if i % 3 == k and i * 37 % 5000 < at) for k in (0, 1, 2, 9) for at in range(-5, 5200, 7)}
     for bucket in (10, 1000, 86_400):
         assert {(r.k, r.at): r.m for r in totals_before(events, points, "k", ["m"], bucket=bucket).collect()} == want
+
+
+def test_points_keep_their_columns_and_copies(spark):
+    events = spark.createDataFrame([("a", 5, 2), ("a", 9, 3)], "k string, at long, m long")
+    points = spark.createDataFrame([("a", 6, "x"), ("a", 6, "y"), ("a", 6, "y"), ("b", 6, None), (None, 6, "z")], "k string, at long, asker string")
+    got = totals_before(events, points, "k", ["m"]).select("k", "at", "asker", "m").collect()
+    assert sorted(map(tuple, got), key=str) == [("a", 6, "x", 2), ("a", 6, "y", 2), ("a", 6, "y", 2), ("b", 6, None, 0)]
