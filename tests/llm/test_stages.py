@@ -1,4 +1,7 @@
+import os
+
 from cardsieve.llm import stages
+from cardsieve.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -37,6 +40,18 @@ def test_lines_go_by_row_even_if_ids_repeat(spark):
     assert all(word in kept for word in ("only here", "first", "second", "third"))
 
 
+def test_stages_leave_no_tables_of_their_steps(spark):
+    # Texts made up for this test: a long line that comes twice, once with another last word.
+    line = " ".join(f"w{k}" for k in range(40))
+    docs = documents(spark, [(1, f"{line}\nfirst", "en"), (2, f"{line} more\nsecond", "en"), (3, f"{line}\nthird", "en")])
+    folder = f"{shared_dir(spark).removeprefix('file:')}/cardsieve"
+    for stage, result in ((stages.without_repeated_lines, "repeated-lines"), (stages.without_near_duplicates, "near-duplicates")):
+        before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+        assert stage(spark, docs, "").count()
+        left = {name.rpartition("-")[0] for name in set(os.listdir(folder)) - before}
+        assert left == {"numbered", result}
+
+
 def test_null_texts_teach_no_language(spark):
     english, german = "the cat and the dog went to the house " * 9, "der Hund und die Katze gehen in das Haus " * 9
     rows = [(i, None, "de") for i in range(400)] + [(500, german, "de"), (501, english, "en"), (502, german, None), (503, english, None)]
