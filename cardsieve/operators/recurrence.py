@@ -71,7 +71,7 @@ def with_repeat_key(df: DataFrame, key: tuple[str, str, str] = REPEAT_KEY) -> Da
     return out.withColumn(IN_GROUP, F.col(K_ACCOUNT).isNotNull() & F.col(K_MERCHANT).isNotNull() & F.col(K_AMOUNT).isNotNull())
 
 
-def _busy_keys(keyed: DataFrame, busy_records: int) -> list[int]:
+def busy_keys(keyed: DataFrame, busy_records: int) -> list[int]:
     """Hashes of the keys with about ``busy_records`` records or more, at most a thousand.
 
     One pass over the key columns without a shuffle of records. The counts are
@@ -101,7 +101,7 @@ def annotate_gaps(
     if T not in df.columns:
         df = with_event_time(df, time_col)
     df = with_repeat_key(df, key)
-    busy = _busy_keys(df, busy_records)
+    busy = busy_keys(df, busy_records)
     bucket = F.coalesce(F.floor(F.col(T_SEC) / F.lit(bucket_seconds)).cast("bigint"), F.lit(_NULL_TIME_BUCKET))
     # Records without a whole key have no gap, so they may go anywhere.
     bucket = F.when(~F.col(IN_GROUP), F.xxhash64(TXN_ID)).when(F.xxhash64(*KEY_COLS).isin(busy), bucket)

@@ -17,6 +17,30 @@ from cardsieve.operators.recurrence import (
 from cardsieve.schema import REVERSAL, TXN_ID
 
 
+def _with_sums(rows: DataFrame, part: list[str]) -> DataFrame:
+    """Add each record's ``_step``, 1 for a charge and -1 for a reversal, its running sum in ``part`` and the lowest sum so far."""
+    so_far = Window.partitionBy(*part).orderBy(T_SEC, TXN_ID).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.withColumn("_step", F.when(F.col("_back"), -1).otherwise(1))
+        .withColumn("_sum", F.sum("_step").over(so_far))
+        .withColumn("_low", F.min("_sum").over(so_far))
+    )
+
+
+def mark_cancelled(rows: DataFrame, part: list[str]) -> DataFrame:
+    """Add ``_cancelled``, true for the charges that a reversal of the same ``part`` cancels.
+
+    These are the charges that :func:`match_reversals` finds, but here one task
+    counts a whole ``part``, so that records are shuffled once. ``_back`` tells reversals.
+    """
+    standing = F.col("_sum") - F.least(F.lit(0), F.col("_low"))
+    levels = _with_sums(rows, part).withColumn("_level", standing + F.col("_back").cast("int"))
+    then = F.lead("_back", 1, False).over(Window.partitionBy(*part, "_level").orderBy(T_SEC, TXN_ID))
+    marked = levels.withColumn("_then_back", then)
+    cancelled = F.col("_then_back") & ~F.col("_back") & F.col(TXN_ID).isNotNull()
+    return marked.withColumn("_cancelled", cancelled).select(*rows.columns, "_cancelled")
+
+
 def match_reversals(txns: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """One row per reversal with ``charge_txn_id`` and ``seconds_between``, both null if it cancels nothing.
 
@@ -33,15 +57,7 @@ def match_reversals(txns: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECOND
     rows = rows.select(*own, *KEY_COLS, T_SEC, back.alias("_back"), (F.col(IN_GROUP) & F.col(T_SEC).isNotNull()).alias("_in"))
 
     hour = [*KEY_COLS, BUCKET]
-    in_hour = Window.partitionBy(*hour).orderBy(T_SEC, TXN_ID).rowsBetween(Window.unboundedPreceding, 0)
-    step = F.when(F.col("_back"), -1).otherwise(1)
-    steps = (
-        rows.where("_in")
-        .withColumn(BUCKET, F.floor(F.col(T_SEC) / bucket_seconds))
-        .withColumn("_step", step)
-        .withColumn("_sum", F.sum("_step").over(in_hour))
-        .withColumn("_low", F.min("_sum").over(in_hour))
-    )
+    steps = _with_sums(rows.where("_in").withColumn(BUCKET, F.floor(F.col(T_SEC) / bucket_seconds)), hour)
     before = Window.partitionBy(*KEY_COLS).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     hours = (
         steps.groupBy(*hour)
