@@ -25,6 +25,8 @@ def ring_strengths(pairs: DataFrame) -> DataFrame:
     which k neighbours still have k or more, until nothing changes. Only what
     changed is told to the neighbours' next round, and a node's neighbours are
     counted per value before they meet, so one with very many is no burden.
+    All tables grow with the number of nodes and each round joins them again, so
+    joins are merge joins, which send none of them through the driver.
     Repeated pairs count once; those with a null are left out.
     """
     both = pairs.select("accountNumber", "card").dropna().distinct()
@@ -37,17 +39,18 @@ def ring_strengths(pairs: DataFrame) -> DataFrame:
         strengths = stored(_weakened(links, strengths), "ring-strengths")
     n_cards = both.groupBy("accountNumber").agg(F.count(F.lit(1)).alias("n_cards"))
     own = strengths.where("node.side = 0").select(F.col("node.name").cast("long").alias("accountNumber"), F.col("k").alias("ring_strength"))
-    return n_cards.join(own, "accountNumber")
+    return n_cards.join(own.hint("merge"), "accountNumber")
 
 
 def _weakened(links: DataFrame, strengths: DataFrame) -> DataFrame:
     """One round: each node's k falls to the largest that its neighbours support."""
-    touched = strengths.where("changed").select(F.col("node").alias("other")).join(links, "other").select("node").distinct()
-    own = strengths.where("k > 1").join(touched, "node").select("node", F.col("k").alias("own"))
+    changed = strengths.where("changed").select(F.col("node").alias("other"))
+    touched = changed.join(links.hint("merge"), "other").select("node").distinct()
+    own = strengths.where("k > 1").join(touched.hint("merge"), "node").select("node", F.col("k").alias("own"))
     theirs = strengths.select(F.col("node").alias("other"), F.col("k").alias("theirs"))
-    met = links.join(own, "node").join(theirs, "other")
+    met = links.join(own.hint("merge"), "node").join(theirs.hint("merge"), "other")
     per_value = met.groupBy("node", "own", F.least("own", "theirs").alias("value")).agg(F.count(F.lit(1)).alias("n"))
     at_least: Column = F.sum("n").over(Window.partitionBy("node").orderBy(F.desc("value")))
     held = per_value.withColumn("held", F.least("value", at_least)).groupBy("node").agg(F.max("held").alias("new"))
-    joined = strengths.join(held, "node", "left")
+    joined = strengths.join(held.hint("merge"), "node", "left")
     return joined.select("node", F.coalesce("new", "k").alias("k"), F.coalesce(F.col("new") < F.col("k"), F.lit(False)).alias("changed"))

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from cardsieve.operators.rings import account_cards, ring_strengths
+from cardsieve.operators.rings import _weakened, account_cards, ring_strengths
 from tests.rows import records
 
 
@@ -46,3 +46,11 @@ def test_one_card_has_one_expiry(spark):
     rows = [{"accountNumber": i, "currentExpDate": e} for i, e in enumerate(["6/2027", "06/2027", None, "13/2027", " "])]
     got = {tuple(r) for r in account_cards(records(spark, rows)).collect()}
     assert got == {(0, "42:12:06/2027"), (1, "42:12:06/2027")}
+
+
+def test_rounds_send_no_table_through_the_driver(spark):
+    links = spark.createDataFrame([("a", "x"), ("x", "a")], "node string, other string")
+    strengths = spark.createDataFrame([("a", 2, True), ("x", 1, False)], "node string, k long, changed boolean")
+    round_ = _weakened(links, strengths)
+    assert "Broadcast" not in round_._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in round_.collect()} == {("a", 2, False), ("x", 1, False)}
